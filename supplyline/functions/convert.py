@@ -74,5 +74,7 @@ def failure_reason(text: Column, kind: str) -> Column:
     if kind == schema.SEQ:
         return F.lit(None).cast("string")
     if kind == schema.TEXT:
-        return F.when(F.length(text) > schema.MAX_TEXT_LENGTH, F.lit("too_long"))
+        # Byte length bounds character length, so the character count runs only on long cells.
+        too_long = (F.octet_length(text) > schema.MAX_TEXT_LENGTH) & (F.length(text) > schema.MAX_TEXT_LENGTH)
+        return F.when(too_long, F.lit("too_long"))
     return F.when(text.isNotNull() & convert(text, kind).isNull(), F.lit("bad_value"))
