@@ -22,15 +22,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def ratio(numerator: Column | str, denominator: Column | str, places: int, numerator_scale: int = 0) -> Column:
+def ratio(numerator: Column | str, denominator: Column | str, places: int, numerator_scale: int = 0,
+          denominator_scale: int = 0) -> Column:
     """``numerator / denominator`` rounded half up to ``places`` decimals, as double.
 
-    The numerator is an exact number with ``numerator_scale`` decimals (0 for counts and sums of whole
-    numbers, 2 for money); the denominator is a count. Decimal division keeps at least 18 decimals, so
-    the single rounding step is exact for any realistic count.
+    Both sides are exact numbers with the given decimals (0 for counts and sums of whole numbers, 2 for
+    money). Decimal division keeps at least 16 decimals, so the single rounding step is exact for any
+    realistic count or amount.
     """
-    num = _col(numerator).cast(f"decimal(20,{numerator_scale})")
-    den = _col(denominator).cast("decimal(20,0)")
+    num = _col(numerator).cast(f"decimal({20 + numerator_scale},{numerator_scale})")
+    den = _col(denominator).cast(f"decimal({20 + denominator_scale},{denominator_scale})")
     quotient = F.when(den != 0, F.try_divide(num, den))
     return F.round(quotient, places).cast("double")
 

@@ -7,12 +7,16 @@ DuckDB divides decimals in floating point, so the reference statements round in
 from __future__ import annotations
 
 
-def ratio_sql(numerator: str, denominator: str, places: int, numerator_scale: int = 0) -> str:
-    """SQL for ``numerator / denominator`` rounded half up to ``places``, as DOUBLE; null on a zero divisor."""
-    lift = 10 ** numerator_scale
+def ratio_sql(numerator: str, denominator: str, places: int, numerator_scale: int = 0,
+              denominator_scale: int = 0) -> str:
+    """SQL for ``numerator / denominator`` rounded half up to ``places``, as DOUBLE; null on a zero divisor.
+
+    Both sides are lifted to integers by the larger of their scales before the integer rounding.
+    """
+    lift = 10 ** max(numerator_scale, denominator_scale)
     unit = 10 ** places
     n = f"CAST(({numerator}) * {lift} AS HUGEINT)"
-    d = f"(CAST(({denominator}) AS HUGEINT) * {lift})"
+    d = f"CAST(({denominator}) * {lift} AS HUGEINT)"
     return (f"(CAST(sign({n}) * ((2 * abs({n}) * {unit} + {d}) // (2 * NULLIF({d}, 0))) AS DOUBLE)"
             f" / {unit})")
 
