@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyline import schema
-from supplyline.model import Model, read_table, table_path
+from supplyline.model import Model, feed_job, read_feed, read_table, report, table_path
 from supplyline.operators import conform
 from supplyline.operators.splits import keep_first, project_split, split_keys, split_table
 from supplyline.plans.reports import REPORTS
@@ -38,7 +38,8 @@ def stage_typed_feed(feed: DataFrame, location: str) -> DataFrame:
     return feed.sparkSession.read.parquet(location)
 
 
-def publish_model_from_feed(feed: DataFrame, database: str, staging: str | None = None) -> DataFrame:
+@feed_job
+def publish_model_from_feed(feed: DataFrame, database: str = "supply_model", staging: str | None = None) -> DataFrame:
     """Build the seven typed tables from the raw feed and publish them as ``<database>.<table>``.
 
     Failed lines go to ``<database>.quarantine`` (source_seq, column_name, raw_value, reason) and feed no
@@ -108,15 +109,17 @@ def upsert_orders(feed: DataFrame, orders: DataFrame) -> DataFrame:
     return kept.select(*schema.ORDERS.names).unionByName(latest)
 
 
-def upsert_feed_into_model(feed: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
-    """Write the upserted order table as ``<output_dir>/order_header.parquet`` and return it."""
-    spark = feed.sparkSession
-    merged = upsert_orders(feed, read_table(spark, model_dir, "order_header"))
+def upsert_feed_into_model(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the feed in ``folder`` into the order table there so that each order's latest export replaces
+    the stored row; write the merged table as ``<output_dir>/order_header.parquet`` and return it."""
+    output_dir = output_dir or work_dir(spark, "upserted_model")
+    merged = upsert_orders(read_feed(spark, folder), read_table(spark, folder, "order_header"))
     merged.write.mode("overwrite").parquet(table_path(output_dir, "order_header"))
     return read_table(spark, output_dir, "order_header")
 
 
-def refresh_report_tables(m: Model, database: str) -> DataFrame:
+@report
+def refresh_report_tables(m: Model, database: str = "supply_reports") -> DataFrame:
     """Run the thirty-four reports and store each as table ``<database>.<report>``, replacing the old one;
     a rerun rewrites every table. Returns each report's row count, read back from its table."""
     spark = m.spark

@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 # Broadcast a join side only when Spark measures it under this many bytes; bigger sides shuffle.
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+LOCAL_DRIVER_MEMORY = "8g"
+
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -34,6 +36,9 @@ def build_session(app_name: str = "supplyline", master: str | None = None,
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            # One JVM runs driver and executors in local mode; give it room beyond the 1 GiB default.
+            builder = builder.config("spark.driver.memory", LOCAL_DRIVER_MEMORY)
     conf = dict(DEFAULT_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
