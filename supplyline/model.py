@@ -73,9 +73,11 @@ def report(fn: Callable[[Model], DataFrame]) -> Callable[..., DataFrame]:
     """Let a report take either a ``Model`` or a session and a folder of model tables."""
 
     @functools.wraps(fn)
-    def run(source, folder: str | None = None, **options):
-        model = source if isinstance(source, Model) else load_model(source, folder)
-        return fn(model, **options)
+    def run(source, *args, **options):
+        if isinstance(source, Model):
+            return fn(source, *args, **options)
+        folder, *rest = args
+        return fn(load_model(source, folder), *rest, **options)
 
     return run
 
@@ -84,8 +86,10 @@ def feed_job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a feed operator take either the feed DataFrame or a session and a folder holding the feed."""
 
     @functools.wraps(fn)
-    def run(source, folder: str | None = None, **options):
-        feed = source if isinstance(source, DataFrame) else read_feed(source, folder)
-        return fn(feed, **options)
+    def run(source, *args, **options):
+        if isinstance(source, DataFrame):
+            return fn(source, *args, **options)
+        folder, *rest = args
+        return fn(read_feed(source, folder), *rest, **options)
 
     return run
