@@ -1,6 +1,6 @@
-"""Builders for the DuckDB reference SQL kept beside each report as its independent test.
+"""Builders for the DuckDB statements kept beside each report as its independent test.
 
-DuckDB divides decimals in floating point, so the reference statements round in integer arithmetic:
+DuckDB divides decimals in floating point, so these statements round in integer arithmetic:
 ``round_half_up(n / d, k) = sign(n) * floor((2 * |n| * 10^k + d) / (2 * d)) / 10^k``.
 """
 

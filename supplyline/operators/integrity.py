@@ -1,6 +1,6 @@
 """Integrity of the seven-table model as set-based jobs: required columns, references and unique keys.
 
-The original schema declares these rules and leaves them to the database; Parquet tables enforce none of
+The declared schema names these rules and leaves them to the database; Parquet tables enforce none of
 them, so they are checked here in bulk. Each check is one aggregate or one anti-join per rule. The anti
 joins shuffle child and parent on the reference (or broadcast a parent that Spark measures as small), and
 adaptive execution splits a child key that holds a large share of rows.

@@ -33,7 +33,7 @@ SPARK_TYPES = {
     SEQ: "bigint",
 }
 
-# Longest text a model column holds (VARCHAR(255) in the original schema).
+# Longest text a model column holds (VARCHAR(255) in the declared schema).
 MAX_TEXT_LENGTH = 255
 
 # The feed's columns in export order, with their declared kinds.
