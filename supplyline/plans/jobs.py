@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyline import schema
-from supplyline.model import Model, feed_job, read_feed, read_table, report, table_path
+from supplyline.model import Model, feed_job, read_table, report, table_path
 from supplyline.operators import conform
 from supplyline.operators.splits import keep_first, project_split, split_keys, split_table
 from supplyline.plans.reports import REPORTS
-from supplyline.session import work_dir
+from supplyline.session import shared_dir, work_dir
 
 
 def _summary(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
@@ -94,28 +94,44 @@ def insert_feed_new_keys(feed: DataFrame, model_dir: str) -> DataFrame:
                     "table_name string, rows_before bigint, rows_inserted bigint, rows_after bigint")
 
 
-def latest_orders(feed: DataFrame) -> DataFrame:
-    """Per order, the order fields of its most recent clean export (largest source_seq)."""
-    rows = project_split(conform.clean_lines(feed), schema.ORDERS)
+# Tables an upsert merges, latest export wins: the order table first, as the others refer to it.
+UPSERT_TABLES = (schema.ORDERS, schema.ORDER_ITEM, schema.CUSTOMER, schema.ORDERS_PROCESSING)
+
+
+def latest_rows(clean: DataFrame, spec: schema.TableSpec) -> DataFrame:
+    """Per key, the table's columns from the most recent clean line (largest source_seq)."""
+    rows = project_split(clean, spec)
     negated = rows.withColumn("_latest", -F.col("source_seq")).drop("source_seq")
-    return keep_first(negated, "order_id", order_by="_latest").select(*schema.ORDERS.names)
+    return keep_first(negated, spec.key, order_by="_latest").select(*spec.names)
+
+
+def upsert_rows(clean: DataFrame, table: DataFrame, spec: schema.TableSpec) -> DataFrame:
+    """The table with every key of the feed replaced, in every column, by its latest export; new keys are
+    added and keys absent from the feed keep their stored row."""
+    latest = latest_rows(clean, spec)
+    kept = table.select(*spec.names).join(latest.select(spec.key), spec.key, "left_anti")
+    return kept.unionByName(latest)
 
 
 def upsert_orders(feed: DataFrame, orders: DataFrame) -> DataFrame:
-    """The order table with every order of the feed replaced by its latest export; new orders are added
-    and orders absent from the feed are kept as stored."""
-    latest = latest_orders(feed)
-    kept = orders.join(latest.select("order_id"), "order_id", "left_anti")
-    return kept.select(*schema.ORDERS.names).unionByName(latest)
-
-
-def upsert_feed_into_model(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed in ``folder`` into the order table there so that each order's latest export replaces
-    the stored row; write the merged table as ``<output_dir>/order_header.parquet`` and return it."""
-    output_dir = output_dir or work_dir(spark, "upserted_model")
-    merged = upsert_orders(read_feed(spark, folder), read_table(spark, folder, "order_header"))
-    merged.write.mode("overwrite").parquet(table_path(output_dir, "order_header"))
-    return read_table(spark, output_dir, "order_header")
+    """The order table merged with the feed, latest export wins (lazy; nothing is written)."""
+    return upsert_rows(conform.clean_lines(feed), orders, schema.ORDERS)
+
+
+def upsert_feed_into_model(feed: DataFrame, model_dir: str) -> DataFrame:
+    """Merge the feed into the Parquet model in ``model_dir``, latest export wins, for the order, line,
+    customer and processing tables, each written in place of the old one; returns the merged order table.
+
+    Each merged table is checkpointed to the shared folder before it overwrites its own input, so the write
+    never reads the files it replaces. Rerunning with the same feed leaves the tables unchanged.
+    """
+    spark = feed.sparkSession
+    shared_dir(spark)
+    clean = conform.clean_lines(feed)
+    for spec in UPSERT_TABLES:
+        merged = upsert_rows(clean, read_table(spark, model_dir, spec.name), spec).checkpoint(eager=True)
+        merged.write.mode("overwrite").parquet(table_path(model_dir, spec.name))
+    return read_table(spark, model_dir, schema.ORDERS.name)
 
 
 @report

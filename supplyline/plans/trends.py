@@ -130,27 +130,28 @@ def top_products_per_category(m: Model, k: int = 3) -> DataFrame:
 
     The per-group limit is applied map-side (window group limit) after per-product aggregation.
     """
-    units = (m.order_item.groupBy("product_card_id").agg(F.sum("order_item_quantity").alias("units"))
+    units = (m.order_item.groupBy("product_card_id")
+             .agg(F.sum(F.coalesce("order_item_quantity", F.lit(0))).cast("bigint").alias("units"))
              .join(product_categories(m), "product_card_id"))
     rank = F.row_number().over(Window.partitionBy("category_name").orderBy(
-        F.col("units").desc_nulls_last(), F.col("product_card_id").asc()))
-    return (units.withColumn("rank", rank).where(F.col("rank") <= k)
-            .select("category_name", "rank", "product_card_id", "product_name",
-                    F.col("units").cast("bigint").alias("units")))
+        F.col("units").desc(), F.col("product_card_id").asc()))
+    return (units.withColumn("product_rank", rank).where(F.col("product_rank") <= k)
+            .select("category_name", "product_rank", "product_card_id", "product_name", "units"))
 
 
 TOP_PRODUCTS_PER_CATEGORY_SQL = """
 WITH units AS (
-    SELECT c.category_name, oi.product_card_id, p.product_name, CAST(sum(oi.order_item_quantity) AS BIGINT) AS units
+    SELECT c.category_name, oi.product_card_id, p.product_name,
+           CAST(sum(coalesce(oi.order_item_quantity, 0)) AS BIGINT) AS units
     FROM order_item oi JOIN product p ON oi.product_card_id = p.product_card_id
     JOIN category c ON p.category_id = c.category_id
     GROUP BY c.category_name, oi.product_card_id, p.product_name
 )
-SELECT category_name, rank, product_card_id, product_name, units FROM (
-    SELECT *, CAST(row_number() OVER (PARTITION BY category_name ORDER BY units DESC NULLS LAST, product_card_id)
-                   AS INTEGER) AS rank
+SELECT category_name, product_rank, product_card_id, product_name, units FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY category_name ORDER BY units DESC, product_card_id)
+                   AS INTEGER) AS product_rank
     FROM units)
-WHERE rank <= 3
+WHERE product_rank <= 3
 """
 
 
