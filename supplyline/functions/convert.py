@@ -44,8 +44,13 @@ def to_date(text: Column) -> Column:
     Parsing goes to a zone-less timestamp, so the day never shifts with the session time zone; an
     impossible day such as 2/30/2018 matches no layout.
     """
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in schema.DATE_FORMATS]
-    return F.coalesce(*parsed).cast("timestamp_ntz").cast("date")
+    slashed = [fmt for fmt in schema.DATE_FORMATS if "/" in fmt]
+    dashed = [fmt for fmt in schema.DATE_FORMATS if "/" not in fmt]
+    # A layout with slashes only matches text with slashes, so each text is tried against its own family
+    # only (a failed parse attempt costs far more than the test); the order inside a family is kept.
+    parsed = F.when(text.contains("/"), F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in slashed])) \
+        .otherwise(F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in dashed]))
+    return parsed.cast("timestamp_ntz").cast("date")
 
 
 def convert(text: Column, kind: str) -> Column:

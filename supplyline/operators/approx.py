@@ -47,3 +47,13 @@ def approx_frequent_products(m: Model) -> DataFrame:
                    .groupBy("product_card_id").agg(F.count(F.lit(1)).alias("_lines")))
     return (per_product.where(F.col("_lines") >= F.lit(FREQUENT_SHARE) * lines)
             .select("product_card_id", F.col("_lines").cast("double").alias("estimated_lines")))
+
+
+# DuckDB statement for the frequent products (exact counts meet the estimate's bound).
+APPROX_FREQUENT_PRODUCTS_SQL = f"""
+SELECT product_card_id, CAST(count(*) AS DOUBLE) AS estimated_lines
+FROM order_item
+WHERE product_card_id IS NOT NULL
+GROUP BY product_card_id
+HAVING count(*) >= {FREQUENT_SHARE} * (SELECT count(*) FROM order_item)
+"""

@@ -82,3 +82,34 @@ def model_integrity_summary(m: Model) -> DataFrame:
             for t in (schema.ORDERS, schema.ORDER_ITEM, schema.ORDERS_PROCESSING, schema.CUSTOMER,
                       schema.PRODUCT, schema.CATEGORY, schema.DEPARTMENT)]
     return _union([not_null, *references, *keys])
+
+
+def _not_null_sql() -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows FROM {t}"
+        for t, c in schema.NOT_NULL_RULES)
+
+
+def _dangling_sql(fk: schema.ForeignKey) -> str:
+    child_key = schema.TABLES_BY_NAME[fk.child].key
+    parent_key = schema.TABLES_BY_NAME[fk.parent].key
+    return (f"SELECT '{fk.name}' AS constraint_name, '{fk.child}' AS child_table, "
+            f"CAST(c.{child_key} AS VARCHAR) AS child_key, CAST(c.{fk.column} AS VARCHAR) AS fk_value "
+            f"FROM {fk.child} c WHERE c.{fk.column} IS NOT NULL "
+            f"AND c.{fk.column} NOT IN (SELECT {parent_key} FROM {fk.parent} WHERE {parent_key} IS NOT NULL)")
+
+
+# DuckDB statements stating the same results as the checks above.
+CHECK_NOT_NULL_SQL = _not_null_sql()
+
+CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(_dangling_sql(fk) for fk in schema.FOREIGN_KEYS)
+
+MODEL_INTEGRITY_SUMMARY_SQL = "\nUNION ALL\n".join(
+    [f"SELECT 'not_null:{t}.{c}' AS check_name, count(*) FILTER (WHERE {c} IS NULL) AS violations FROM {t}"
+     for t, c in schema.NOT_NULL_RULES]
+    + [f"SELECT 'foreign_key:{fk.name}' AS check_name, count(*) AS violations FROM ({_dangling_sql(fk)})"
+       for fk in schema.FOREIGN_KEYS]
+    + [f"SELECT 'primary_key:{t.name}' AS check_name, CAST(coalesce(sum(n), 0) AS BIGINT) AS violations FROM "
+       f"(SELECT count(*) AS n FROM {t.name} WHERE {t.key} IS NOT NULL GROUP BY {t.key} HAVING count(*) > 1)"
+       for t in (schema.ORDERS, schema.ORDER_ITEM, schema.ORDERS_PROCESSING, schema.CUSTOMER, schema.PRODUCT,
+                 schema.CATEGORY, schema.DEPARTMENT)])

@@ -66,3 +66,14 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
         count_where(F.col("reason") == "bad_value").alias("bad_value_count"),
         count_where(F.col("reason") == "too_long").alias("too_long_count"),
     )
+
+
+# DuckDB statements stating the same results as the feed profiles above.
+PROFILE_FEED_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{name}' AS column_name, "
+    f"'{'bigint' if kind == schema.SEQ else 'string'}' AS data_type, count(*) AS row_count, "
+    f"count(*) FILTER (WHERE {name} IS NULL) AS null_count FROM order_feed"
+    for i, (name, kind) in enumerate(schema.FEED_COLUMNS))
+
+FEED_NULL_MASK_SQL = "SELECT source_seq, " + ", ".join(
+    f"{name} IS NULL AS {name}" for name in schema.FEED_NAMES if name != "source_seq") + " FROM order_feed"
