@@ -22,10 +22,16 @@ def _checks() -> list[tuple[str, Column, Column]]:
             for name, kind in schema.FEED_COLUMNS if kind != schema.SEQ]
 
 
+# Cell checks per conjunct of the validity test. One flat predicate over all 52 cells compiles into a
+# single generated method too large for the JIT; conjuncts of eight keep each piece small.
+CHECKS_PER_CONJUNCT = 8
+
+
 def is_clean() -> Column:
     """True when every non-null cell of the line takes its declared type."""
     failed = [F.coalesce(reason.isNotNull(), F.lit(False)) for _, _, reason in _checks()]
-    return ~functools.reduce(lambda a, b: a | b, failed)
+    groups = [failed[i:i + CHECKS_PER_CONJUNCT] for i in range(0, len(failed), CHECKS_PER_CONJUNCT)]
+    return functools.reduce(lambda a, b: a & b, [~F.greatest(*group) for group in groups])
 
 
 def typed_columns() -> list[Column]:
