@@ -27,7 +27,9 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Feed rows are 53 text columns wide; let the JIT compile the large generated methods they need.
+    # Feed rows are 53 text columns wide. Keep generated methods within HotSpot's JIT size limit (falling
+    # back to per-operator code beyond it), and let the JIT compile the large methods that remain.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
     "spark.executor.extraJavaOptions": "-XX:-DontCompileHugeMethods",
 }
