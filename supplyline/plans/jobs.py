@@ -19,6 +19,7 @@ from supplyline.operators import conform
 from supplyline.operators.splits import keep_first, project_split, split_keys, split_table
 from supplyline.plans.reports import REPORTS
 from supplyline.session import shared_dir, work_dir
+from supplyline.sources.catalog import ensure_database, replace_table
 
 
 def _summary(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
@@ -48,15 +49,15 @@ def publish_model_from_feed(feed: DataFrame, database: str = "supply_model", sta
     table), duplicate_rows (clean lines losing their key to an earlier line) and null_key_rows.
     """
     spark = feed.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    ensure_database(spark, database)
     staging = staging or work_dir(spark, f"publish/{database}/typed_feed")
     staged = stage_typed_feed(feed, staging)
     quarantine = (staged.where(~F.col("_clean")).select("source_seq", F.inline("_cells"))
                   .where(F.col("reason").isNotNull()))
-    quarantine.write.mode("overwrite").saveAsTable(f"{database}.quarantine")
+    replace_table(quarantine, f"{database}.quarantine")
     clean = staged.where(F.col("_clean")).drop("_clean", "_cells")
     for name, spec in schema.SPLIT_TABLES.items():
-        split_table(clean, spec).write.mode("overwrite").saveAsTable(f"{database}.{name}")
+        replace_table(split_table(clean, spec), f"{database}.{name}")
     key_counts = split_keys(clean).groupBy("table_name").agg(
         (F.count("key_value") - F.count_distinct("key_value")).alias("duplicate_rows"),
         F.count_if(F.col("key_value").isNull()).alias("null_key_rows"))
@@ -138,12 +139,10 @@ def upsert_feed_into_model(feed: DataFrame, model_dir: str) -> DataFrame:
 def refresh_report_tables(m: Model, database: str = "supply_reports") -> DataFrame:
     """Run the thirty-four reports and store each as table ``<database>.<report>``, replacing the old one;
     a rerun rewrites every table. Returns each report's row count, read back from its table."""
-    spark = m.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     counts = []
     for name, build in REPORTS.items():
-        build(m).write.mode("overwrite").saveAsTable(f"{database}.{name}")
-        counts.append(spark.table(f"{database}.{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        table = replace_table(build(m), f"{database}.{name}")
+        counts.append(table.agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("report_name"), "row_count"))
     return functools.reduce(lambda a, b: a.unionByName(b), counts)
 

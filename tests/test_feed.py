@@ -100,3 +100,20 @@ def test_null_mask_flags_exactly_the_nulls(feed, feed_pd):
     mask = profiling.feed_null_mask(feed).toPandas().set_index("source_seq").sort_index()
     expected = feed_pd.set_index("source_seq").sort_index().isna()
     assert (mask[expected.columns].values == expected.values).all()
+
+
+def test_publish_writes_the_splits_and_reruns_the_same(spark, feed):
+    from supplyline.plans import jobs
+
+    first = {r.table_name: tuple(r) for r in jobs.publish_model_from_feed(feed, "supply_publish_test").collect()}
+    clean = conform.conform_feed_types(feed)
+    for name, spec in schema.SPLIT_TABLES.items():
+        table = spark.table(f"supply_publish_test.{name}")
+        assert as_bag(table.collect()) == as_bag(splits.split_table(clean, spec).collect())
+        key = spec.source_of(spec.key)
+        with_key = clean.where(F.col(key).isNotNull()).count()
+        assert first[name][1:] == (table.count(), with_key - table.count(), clean.count() - with_key)
+    quarantined = spark.table("supply_publish_test.quarantine")
+    assert as_bag(quarantined.collect()) == as_bag(conform.feed_type_rejects(feed).collect())
+    again = {r.table_name: tuple(r) for r in jobs.publish_model_from_feed(feed, "supply_publish_test").collect()}
+    assert again == first
