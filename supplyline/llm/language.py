@@ -88,12 +88,10 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Learn from all rows of ``docs`` (``text``, ``lang``) that have both; raises if there is none."""
+    """Learn from all rows of ``docs`` (``text``, ``lang``) that have both; without any, it knows no language."""
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
     counts = (labelled.mapInArrow(_count_batches, "lang string, bucket int, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    if counts.empty:
-        raise ValueError("no row has both a language and a text with letters")
     languages = tuple(sorted(set(counts["lang"])))
     table = np.zeros((BUCKETS + N_SCRIPTS, len(languages)))
     table[counts["bucket"], np.searchsorted(languages, counts["lang"])] = counts["n"]
@@ -151,6 +149,8 @@ def _label(texts: kernels.Texts, model: LanguageModel, penalty: float) -> Iterat
     results: list[tuple] = [(UNDETERMINED, 0.0, [])] * n
     if not known.any():
         return iter(results)
+    if not model.languages:
+        return iter([(None, 0.0, []) if k else r for k, r in zip(known, results)])
     # Sums over the bytes of a word; the trigram of the byte after it carries its last letters.
     scores = np.add.reduceat(model.trigrams[_trigrams(texts)] * ~_NOT_LETTERS[texts.data][:, None], words.starts)
     scores += model.scripts[np.maximum.reduceat(_SCRIPTS[texts.data], words.starts)]
@@ -185,7 +185,8 @@ def label_text(model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Callabl
 
     Gives ``lang`` (the language with most letters; ``und`` for a null text or one without a letter), ``score``
     (0 to 1: the share of letters in it, or how sure it is where the text has one span) and ``spans`` (character
-    offsets and language; an empty list for ``und``). Ties go to the language first in alphabetical order.
+    offsets and language; an empty list for ``und``). If the model knows no language, ``lang`` is null for texts with
+    letters. Ties go to the language first in alphabetical order.
     """
 
     @F.arrow_udf(RESULT)
