@@ -169,9 +169,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = MIN_COVERAG
     are exact repeats give one row.
     """
     shared_dir(docs.sparkSession)
-    items = benchmark.select("item_id", _tokens("text").alias("item")).where(F.size("item") >= MIN_TILE).distinct()
+    items = benchmark.select("item_id", _tokens(F.lower("text")).alias("item")).where(F.size("item") >= MIN_TILE).distinct()
     items = items.withColumn("seeds", _seeds("item")).checkpoint()
-    runs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _find_runs(_bitmap(items))("text").alias("runs"))
+    runs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _find_runs(_bitmap(items))(F.lower("text")).alias("runs"))
     runs = runs.where(F.size("runs") > 0).distinct().withColumn(
         "doc", F.xxhash64("doc_id", "text_hash")).checkpoint()
     seeds = runs.select("doc", F.explode(F.array_distinct(_seeds_of_runs("runs"))).alias("seed"))

@@ -2,8 +2,8 @@
 
 Both models discount the n-grams they have seen and hand the rest to one shared lower order, built from how many
 different n-grams end in the same letters. What neither class has seen cancels out, so rare words count for
-nothing, while new forms of a toxic word are recognised by its letters. A text is as toxic as its worst passage: the
-run of a few words whose log-likelihoods differ most per letter. A logistic curve turns that into a probability.
+nothing, while new forms of a toxic word are recognised by its letters. A text is as toxic as its worst word: the
+one whose log-likelihoods differ most per letter. A logistic curve turns that into a probability.
 
 The models are fitted on a sample of labelled texts of bounded size and sent to the tasks as a fixed-size table.
 """
@@ -23,7 +23,6 @@ from supplyline.llm import kernels
 
 ORDER = 5            # bytes of an n-gram; n-grams don't reach back beyond the blank before a word
 DISCOUNT = 0.75
-PASSAGE_WORDS = 2
 MAX_SAMPLE = 20_000  # labelled texts to learn from
 MAX_GRAMS = 1 << 19  # distinct n-grams kept of them, the most frequent ones
 SLOTS = 1 << 21      # of the table that tasks look n-grams up in
@@ -98,7 +97,7 @@ def _kneser_ney(grams: np.ndarray, counts: np.ndarray) -> ToxicityModel:
 
 
 def _evidence(texts: kernels.Texts, model: ToxicityModel) -> np.ndarray:
-    """Evidence per letter in the most toxic passage of each text; 0 for a text without letters."""
+    """Evidence per letter in the most toxic word of each text; 0 for a text without letters."""
     result = np.zeros(len(texts.offsets) - 1)
     words = kernels.find_words(texts, _NOT_LETTERS)
     if not len(words.starts):
@@ -111,15 +110,9 @@ def _evidence(texts: kernels.Texts, model: ToxicityModel) -> np.ndarray:
     contexts = (grams[rest] >> _BYTE) | np.uint64(1 << 63)
     slot = _slot(contexts)
     value[rest] = np.where(model.keys[slot] == contexts, model.evidence[slot], 0)
-    sums = np.add.reduceat(value, words.starts, dtype=float)
-    sizes = (words.ends - words.starts).astype(float)
-    # The passage that starts at each word, cut short at the end of the text.
-    last = np.repeat(words.bounds[1:], np.diff(words.bounds))
-    ends = np.minimum(np.arange(len(sums)) + PASSAGE_WORDS, last)
-    total, length = np.concatenate([[0], np.cumsum(sums)]), np.concatenate([[0], np.cumsum(sizes)])
-    passage = (total[ends] - total[:-1]) / (length[ends] - length[:-1])
+    per_letter = np.add.reduceat(value, words.starts, dtype=float) / (words.ends - words.starts)
     some = np.flatnonzero(np.diff(words.bounds))
-    result[some] = np.maximum.reduceat(passage, words.bounds[some])
+    result[some] = np.maximum.reduceat(per_letter, words.bounds[some])
     return result
 
 

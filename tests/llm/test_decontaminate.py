@@ -29,6 +29,13 @@ def test_whole_and_reordered_passages_are_found(spark):
     assert decontaminate.find_leaks(docs.limit(0), bench).count() == 0
 
 
+def test_case_of_letters_beyond_ascii_does_not_matter(spark):
+    item = "Übung Ärger Élan Öfen Ñandú Çelik Åse Ørsted Žižek Šik"
+    docs = spark.createDataFrame([(1, f"before {item.lower()} after")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.coverage for r in decontaminate.find_leaks(docs, bench).collect()] == [1.0]
+
+
 def greedy(item, text, least):
     """The longest common stretch of free words again and again, by trying all pairs of places."""
     free_item, free_text, covered = [True] * len(item), [True] * len(text), 0
