@@ -50,13 +50,10 @@ REPORT_NAMES: tuple[str, ...] = (
 )
 
 
-def _find(name: str, suffix: str = ""):
-    for module in _MODULES:
-        attr = getattr(module, name + suffix, None)
-        if attr is not None:
-            return attr
-    raise KeyError(name)
+def _find(name: str):
+    return next((getattr(module, name) for module in _MODULES if hasattr(module, name)), None)
 
 
 REPORTS = {name: _find(name) for name in REPORT_NAMES}
-REPORT_SQL = {name: _find(name.upper(), "_SQL") for name in REPORT_NAMES}
+# DuckDB statements of the reports that have one.
+REPORT_SQL = {name: sql for name in REPORT_NAMES if (sql := _find(f"{name.upper()}_SQL"))}
