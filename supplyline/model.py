@@ -60,8 +60,10 @@ def load_model(spark: SparkSession, folder: str) -> Model:
 
 
 def load_model_from_catalog(spark: SparkSession, database: str) -> Model:
-    """Model whose tables are catalog tables ``<database>.<name>``."""
-    return Model(**{t.name: spark.table(f"{database}.{t.name}") for t in schema.MODEL_TABLES})
+    """Model whose tables are catalog tables of ``database``, named as in the model or as split from a feed."""
+    names = {spec.name: split for split, spec in schema.SPLIT_TABLES.items()}
+    return Model(**{t.name: spark.table(f"{database}.{t.name if spark.catalog.tableExists(f'{database}.{t.name}') else names[t.name]}")
+                    for t in schema.MODEL_TABLES})
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -83,9 +83,9 @@ PARENT_TABLES = ("customer_profile", "order_header", "product", "category", "dep
 
 
 def validate_mapping(m: Model, table: str, mapping: DataFrame) -> None:
-    """Raise ``KeyMappingError`` if a new key is null, repeats, or equals a key of the table that stays.
+    """Raise ``KeyMappingError`` if an old key repeats, or a new key is null, repeats, or equals a key that stays.
 
-    One small distributed aggregate; only three counts reach the driver.
+    One small distributed aggregate; only four counts reach the driver.
     """
     key = schema.TABLES_BY_NAME[table].key
     parent_keys = m.table(table).select(F.col(key).alias("_key"))
@@ -94,10 +94,12 @@ def validate_mapping(m: Model, table: str, mapping: DataFrame) -> None:
     null_new = changing.where(F.col("new_key").isNull()).agg(F.count(F.lit(1)).alias("n"))
     repeated = (changing.where(F.col("new_key").isNotNull()).groupBy("new_key").count()
                 .where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("n")))
+    split = changing.groupBy("old_key").count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("n"))
     colliding = (changing.select(F.col("new_key").alias("_key")).join(kept_keys, "_key", "left_semi")
                  .agg(F.count(F.lit(1)).alias("n")))
     counts = (null_new.select(F.col("n").alias("null_new"))
               .crossJoin(repeated.select(F.col("n").alias("repeated")))
+              .crossJoin(split.select(F.col("n").alias("repeated_old")))
               .crossJoin(colliding.select(F.col("n").alias("colliding"))).first())
     problems = {k: v for k, v in counts.asDict().items() if v}
     if problems:
@@ -116,7 +118,8 @@ def cascade_update_keys(m: Model, table: str, mapping) -> tuple[Model, DataFrame
     child column that refers to it. All pairs apply in one step, so swaps are valid.
 
     Old keys absent from the table change nothing (not even orphan references to them). Raises
-    ``KeyMappingError`` before anything is computed if a new key is null, repeats, or equals a kept key.
+    ``KeyMappingError`` before anything is computed if an old key repeats, or a new key is null, repeats, or equals
+    a kept key.
     Returns the updated model and one row per changed cell: table_name, column_name, row_key (after the
     change), old_value and new_value, as text.
     """

@@ -2,7 +2,8 @@
 
 Rows are range-partitioned on the sort order, so partition ``p`` holds only rows ranked before those of
 partition ``p + 1``. Each partition ranks and sums its own rows; the offsets of earlier partitions come from
-a per-partition count and sum, which has one row per partition and is broadcast back. This is the
+a per-partition count and sum, which has one row per partition. Both sides read one stored copy, since range
+bounds are sampled anew each time the partitioning is computed. This is the
 distributed form of ``row_number()`` and ``sum() over (order by ...)`` without a partition clause.
 """
 
@@ -11,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from supplyline.session import shared_dir
+
 
 def running_total(df: DataFrame, order: list[Column], value: str, partitions: int | None = None) -> DataFrame:
     """Adds ``_rank`` (1-based position in ``order``) and ``_running`` (sum of ``value`` up to and
     including the row). ``order`` must be a total order (end it with a unique key)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_part").orderBy(*order)
     within = ranged.select("*", F.row_number().over(local).alias("_local_rank"),
                            F.sum(value).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -26,7 +30,7 @@ def running_total(df: DataFrame, order: list[Column], value: str, partitions: in
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rank_offset"),
                            F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_sum_offset"))
-    return (within.join(F.broadcast(offsets), "_part")
+    return (within.join(offsets, "_part")
             .withColumn("_rank", (F.col("_local_rank") + F.col("_rank_offset")).cast("int"))
             .withColumn("_running", F.col("_local_sum") + F.col("_sum_offset"))
             .drop("_part", "_local_rank", "_local_sum", "_rank_offset", "_sum_offset"))

@@ -16,6 +16,7 @@ from supplyline.model import feed_job
 from supplyline.operators.conform import conform_feed_types
 
 ORDER_COLUMN = "source_seq"
+SALTS = 32
 
 
 def keep_first(rows: DataFrame, key: str, order_by: str = ORDER_COLUMN) -> DataFrame:
@@ -96,10 +97,17 @@ def split_keys(clean: DataFrame) -> DataFrame:
 
 
 def key_rejects(clean: DataFrame) -> DataFrame:
-    """Lines each split drops because an earlier line has the same non-null key."""
+    """Lines each split drops because an earlier line has the same non-null key.
+
+    A department can hold a third of all lines, so the lines of a key are dealt over ``SALTS`` groups to meet the
+    key's first line, of which each group gets a copy.
+    """
     keys = split_keys(clean).where(F.col("key_value").isNotNull())
-    kept = keys.groupBy("table_name", "key_value").agg(F.min(ORDER_COLUMN).alias("kept_source_seq"))
-    return (keys.join(kept, ["table_name", "key_value"])
+    kept = (keys.groupBy("table_name", "key_value")
+            .agg(F.min(ORDER_COLUMN).alias("kept_source_seq"), F.count("*").alias("_lines")).where("_lines > 1")
+            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    return (keys.withColumn("_salt", F.pmod(F.xxhash64(ORDER_COLUMN), F.lit(SALTS)).cast("int"))
+            .join(kept, ["table_name", "key_value", "_salt"])
             .where(F.col(ORDER_COLUMN) != F.col("kept_source_seq"))
             .select("table_name", "key_value", ORDER_COLUMN, "kept_source_seq"))
 

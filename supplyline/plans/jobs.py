@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from supplyline.model import Model, feed_job, read_table, report, table_path
 from supplyline.operators import conform
 from supplyline.operators.splits import keep_first, project_split, split_keys, split_table
 from supplyline.plans.reports import REPORTS
-from supplyline.session import shared_dir, work_dir
+from supplyline.session import work_dir
 from supplyline.sources.catalog import ensure_database, replace_table
 
 
@@ -39,6 +40,12 @@ def stage_typed_feed(feed: DataFrame, location: str) -> DataFrame:
     return feed.sparkSession.read.parquet(location)
 
 
+def typed_clean_lines(feed: DataFrame) -> DataFrame:
+    """The feed's clean lines, converted once and stored in a new folder of the cluster's shared one."""
+    staged = stage_typed_feed(feed, work_dir(feed.sparkSession, f"typed-feed-{uuid.uuid4().hex}"))
+    return staged.where("_clean").drop("_clean", "_cells")
+
+
 @feed_job
 def publish_model_from_feed(feed: DataFrame, database: str = "supply_model", staging: str | None = None) -> DataFrame:
     """Build the seven typed tables from the raw feed and publish them as ``<database>.<table>``.
@@ -72,7 +79,7 @@ def publish_model_from_feed(feed: DataFrame, database: str = "supply_model", sta
 
 def new_key_rows(feed: DataFrame, model: Model) -> dict[str, DataFrame]:
     """Per model table, the split rows of the feed whose key the table does not hold yet."""
-    clean = conform.clean_lines(feed)
+    clean = typed_clean_lines(feed)
     rows = {}
     for spec in schema.SPLIT_TABLES.values():
         split = split_table(clean, spec)
@@ -119,20 +126,22 @@ def upsert_orders(feed: DataFrame, orders: DataFrame) -> DataFrame:
     return upsert_rows(conform.clean_lines(feed), orders, schema.ORDERS)
 
 
-def upsert_feed_into_model(feed: DataFrame, model_dir: str) -> DataFrame:
+def upsert_feed_into_model(feed: DataFrame, model_dir: str, target_dir: str) -> DataFrame:
     """Merge the feed into the Parquet model in ``model_dir``, latest export wins, for the order, line,
-    customer and processing tables, each written in place of the old one; returns the merged order table.
+    customer and processing tables; returns the merged order table.
 
-    Each merged table is checkpointed to the shared folder before it overwrites its own input, so the write
-    never reads the files it replaces. Rerunning with the same feed leaves the tables unchanged.
+    The result is a new version of all seven tables in ``target_dir``, another folder. The stored version is only
+    read, so a stop loses nothing: run the job again, and let readers switch folders once it has returned.
     """
     spark = feed.sparkSession
-    shared_dir(spark)
-    clean = conform.clean_lines(feed)
-    for spec in UPSERT_TABLES:
-        merged = upsert_rows(clean, read_table(spark, model_dir, spec.name), spec).checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(table_path(model_dir, spec.name))
-    return read_table(spark, model_dir, schema.ORDERS.name)
+    if os.path.normpath(target_dir) == os.path.normpath(model_dir):
+        raise ValueError("the new version needs a folder of its own")
+    clean = typed_clean_lines(feed)
+    for spec in schema.MODEL_TABLES:
+        stored = read_table(spark, model_dir, spec.name)
+        merged = upsert_rows(clean, stored, spec) if spec in UPSERT_TABLES else stored
+        merged.write.mode("overwrite").parquet(table_path(target_dir, spec.name))
+    return read_table(spark, target_dir, schema.ORDERS.name)
 
 
 @report

@@ -8,6 +8,7 @@ coalesced after shuffles, and the session time zone is UTC so calendar days neve
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -54,24 +55,22 @@ def build_session(app_name: str = "supplyline", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for cut lineage and job state (``spark.checkpoint.dir``).
+    """The cluster's shared folder for cut lineage and job state.
 
-    On a cluster this setting names shared storage and is read, never replaced. Only when it is unset,
-    as in a local test session, a fresh local folder is taken and recorded in the session.
+    It is the one ``spark.checkpoint.dir`` names or else the one given to ``setCheckpointDir``. A local master may do
+    without: it takes a temporary folder. On a cluster a folder of one machine would not do, so none raises.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None) or _LOCAL_DIRS.get(id(spark.sparkContext))
+    context = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not current:
+        if not re.match(r"local($|\[)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         current = tempfile.mkdtemp(prefix="supplyline-")
-        _LOCAL_DIRS[id(spark.sparkContext)] = current
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(current)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(current)
     return current
 
 
-# Local fallback folders, one per Spark context, for sessions without ``spark.checkpoint.dir``.
-_LOCAL_DIRS: dict[int, str] = {}
-
-
 def work_dir(spark: SparkSession, name: str) -> str:
     """A named folder under the shared folder, for tables a job writes for its own later steps."""
     return os.path.join(shared_dir(spark), name)

@@ -22,6 +22,13 @@ def table_location(spark: SparkSession, table: str) -> str:
     return f"{ensure_database(spark, database)}/{name}"
 
 
+def _stored_location(spark: SparkSession, table: str) -> str | None:
+    """The folder of a table that the catalog knows."""
+    if not spark.catalog.tableExists(table):
+        return None
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
 def _register(spark: SparkSession, table: str, location: str) -> None:
     if spark.catalog.tableExists(table):
         spark.catalog.refreshTable(table)
@@ -30,19 +37,21 @@ def _register(spark: SparkSession, table: str, location: str) -> None:
 
 
 def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Replace the rows of ``table`` (``database.name``) with ``df`` and return the table."""
+    """Replace ``table`` (``database.name``), its definition included, with ``df`` and return the table."""
     spark = df.sparkSession
     location = table_location(spark, table)
+    # An earlier definition may have buckets or columns that the new files lack.
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
     df.write.mode("overwrite").parquet(location)
     _register(spark, table, location)
     return spark.table(table)
 
 
 def append_table(df: DataFrame, table: str, location: str | None = None) -> DataFrame:
-    """Append ``df`` to ``table``, creating it if missing, and return the table."""
+    """Append ``df`` to ``table`` where the catalog has it, creating it (at ``location``) if missing; return it."""
     spark = df.sparkSession
-    location = location or table_location(spark, table)
     ensure_database(spark, table.split(".")[0])
+    location = _stored_location(spark, table) or location or table_location(spark, table)
     df.write.mode("append").parquet(location)
     _register(spark, table, location)
     return spark.table(table)
