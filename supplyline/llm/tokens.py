@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 # Characters per chunk of a text that is too long for one call, and the overlap to begin with.
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
-# Word forms that a worker keeps, each with its ids. Later forms are encoded when they come.
-REMEMBERED_FORMS = 700_000
+# Word forms that a worker keeps with their ids, about 200 bytes each. Later forms are encoded when they come.
+REMEMBERED_FORMS = 600_000
 
 _STABLE = re.compile(r"(?<=\S)(?= \S)")
 
@@ -45,8 +45,8 @@ class Encoder:
 
     def __init__(self, path: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS):
         self.chunk, self.overlap = chunk, overlap
-        self.forms: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.forms: dict[str, bytes] = {}   # of words with a blank before them
+        self.joined: dict[str, bytes] = {}  # of parts without one
         if path.endswith(".model"):
             import sentencepiece
 
@@ -106,24 +106,27 @@ class Encoder:
         """Ids of text without blanks inside."""
         if not _SIMPLE.fullmatch(run):
             return self._encoded(run)
-        return b"".join([self.parts.get(part) or self._part(part) for part in _PARTS.findall(run)])
+        return b"".join(map(self._part, _PARTS.findall(run)))
+
+    def _remember(self, known: dict[str, bytes], form: str, ids: bytes) -> bytes:
+        if len(self.forms) + len(self.joined) < REMEMBERED_FORMS:
+            known[form] = ids
+        return ids
 
     def _form(self, word: str) -> bytes:
         """Ids of a blank and ``word``, which neither begins nor ends with white space."""
         if not word or word[0].isspace() or word[-1].isspace():
             raise _UnevenBlanks
-        ids = self._run(" " + word)
-        if len(self.forms) < REMEMBERED_FORMS:
-            self.forms[word] = ids
-        return ids
+        return self._remember(self.forms, word, self._run(" " + word))
 
     def _part(self, part: str) -> bytes:
         """Ids of a part that the tokenizer's own pattern keeps whole, so its merge rules apply directly."""
+        known, form = (self.forms, part[1:]) if part[0] == " " else (self.joined, part)
+        if form in known:
+            return known[form]
         symbols = part.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
         ids = np.array([token.id for token in self.merges.tokenize(symbols)], "<u4").tobytes()
-        if len(self.parts) < REMEMBERED_FORMS:
-            self.parts[part] = ids
-        return ids
+        return self._remember(known, form, ids)
 
     def ids(self, text: str) -> bytes:
         """The ids of a whole text as little-endian 32-bit numbers."""
