@@ -199,4 +199,5 @@ def label_text(model: LanguageModel, penalty: float = SWITCH_PENALTY) -> Callabl
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())])))],
                 names=["lang", "score", "spans"])
 
-    return label
+    # So marked, it runs once per text, also where a filter and a projection both use its result.
+    return label.asNondeterministic()
