@@ -57,7 +57,8 @@ def fingerprint(shingle: int = SHINGLE_WORDS) -> Callable[[str], Column]:
         for column in columns:
             yield pa.array([fingerprint_of(text, shingle) for text in column.to_pylist()], pa.int64())
 
-    return of
+    # So marked, it isn't moved below a join that leaves few rows to fingerprint.
+    return of.asNondeterministic()
 
 
 def close_pairs(values: np.ndarray, ranges: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -234,6 +235,8 @@ def keep_one_of_each(docs: DataFrame, shingle: int = SHINGLE_WORDS, distance: in
     leave = ids.where("doc_id is not null and (n > 1 or not first)").select("doc_id")
     kept = docs.where("doc_id is not null").join(leave, "doc_id", "left_anti").select(docs.columns)
     shared = ids.where("doc_id is null or n > 1").select(F.col("doc_id").alias("__id"))
+    if shared.isEmpty():
+        return kept
     unclear = docs.join(shared, docs["doc_id"].eqNullSafe(F.col("__id")), "left_semi")
     unclear = unclear.withColumn("__fingerprint", fingerprint(shingle)("text")).dropDuplicates(["doc_id", "__fingerprint"])
     chosen = groups.where(first).select(F.col("doc_id").alias("__id"), F.col("fingerprint").alias("__chosen")).distinct()
