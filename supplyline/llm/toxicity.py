@@ -2,16 +2,18 @@
 
 Both models discount the n-grams they have seen and hand the rest to one shared lower order, built from how many
 different n-grams end in the same letters. What neither class has seen cancels out, so rare words count for
-nothing, while new forms of a toxic word are recognised by its letters. A text is as toxic as its worst word: the
-one whose log-likelihoods differ most per letter. A logistic curve turns that into a probability.
+nothing, while new forms of a toxic word are recognised by its letters. Two features tell a toxic text: its worst
+word, the one whose log-likelihoods differ most per letter, and how many of its words are telling. The second finds
+texts whose words are each found in ordinary texts too, but seldom. A logistic curve turns both into a probability.
 
 The models are fitted on a sample of labelled texts of bounded size and sent to the tasks as a fixed-size table.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -21,39 +23,68 @@ from pyspark.sql import functions as F
 
 from supplyline.llm import kernels
 
-ORDER = 5            # bytes of an n-gram; n-grams don't reach back beyond the blank before a word
+ORDER = 4            # letters of an n-gram, 16 bits each; n-grams don't reach back beyond the blank before a word
 DISCOUNT = 0.75
+TELLING = 3.0        # a word is telling if its log-likelihoods differ by more
+FEW_WORDS = 20       # added to a text's words, so that one telling word in a short text isn't a large share
 MAX_SAMPLE = 20_000  # labelled texts to learn from
 MAX_GRAMS = 1 << 19  # distinct n-grams kept of them, the most frequent ones
 SLOTS = 1 << 21      # of the table that tasks look n-grams up in
 
-_NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
-_LOWER = np.where(_NOT_LETTERS, 32, np.arange(256) | np.where(np.arange(256) < 128, 32, 0)).astype(np.uint64)
-_BYTE = np.uint64(8)
+_BLANK = 32
+_LETTER = np.uint64(16)  # bits of a letter
+_LAST = np.uint64((1 << 16) - 1)
+_CONTEXT = np.uint64(0xFFFF << 48)  # marks a context; no letter has this code
+
+
+def _letter_code(code: int) -> int:
+    """Code of the small letter; a blank for digits, white space, punctuation and ASCII symbols."""
+    letter = chr(code)
+    if not letter.isalpha() if code < 128 else unicodedata.category(letter)[0] in "NPZ":
+        return _BLANK
+    small = letter.lower()
+    return ord(small) if len(small) == 1 else code
+
+
+_CODES = np.array([_letter_code(code) for code in range(1 << 16)], np.uint16)
+_BLANKS = np.arange(1 << 16) == _BLANK
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     keys: np.ndarray      # [SLOTS] the n-gram or context in each slot
     evidence: np.ndarray  # [SLOTS] log toxic minus log ordinary probability of the letter
-    slope: float = 1.0
-    offset: float = 0.0
+    weights: tuple[float, ...] = (1.0, 0.0, 0.0)  # of the worst word, of the telling words, and the offset
+
+
+def _letters(texts: kernels.Texts) -> kernels.Texts:
+    """The same texts with one number per character instead of UTF-8 bytes."""
+    data = texts.data
+    codes = _CODES[data]
+    first = np.flatnonzero(data >= 0xC0)
+    following = np.concatenate([data, np.zeros(3, np.uint8)]).astype(np.int64) & 63
+    lead, second, third, fourth = data[first].astype(np.int64), *(following[first + k] for k in (1, 2, 3))
+    short = np.where(lead < 0xE0, (lead & 31) << 6 | second, (lead & 15) << 12 | second << 6 | third)
+    # Characters of four bytes go to the codes for private use.
+    codes[first] = np.where(lead < 0xF0, _CODES[short], 0xE000 | third << 6 | fourth)
+    starts = (data & 0xC0) != 0x80
+    return kernels.Texts(codes[starts], np.concatenate([[0], np.cumsum(starts)])[texts.offsets])
 
 
 def _grams(texts: kernels.Texts) -> np.ndarray:
-    """The n-gram that ends in each letter byte, as a number; 0 elsewhere."""
-    inside = ~_NOT_LETTERS[texts.data]
+    """The n-gram that ends in each letter, as a number; 0 elsewhere. ``texts`` are letters."""
+    inside = ~_BLANKS[texts.data]
     place = np.arange(len(inside))
     before = np.maximum.accumulate(np.where(inside, -1, place))
     sizes = np.diff(texts.offsets)
     before = np.maximum(before, np.repeat(texts.offsets[:-1], sizes) - 1)
-    letters = np.concatenate([np.full(ORDER - 1, 32, np.uint64), _LOWER[texts.data]])
+    letters = np.concatenate([np.full(ORDER - 1, _BLANK, np.uint64), texts.data.astype(np.uint64)])
     grams = np.zeros(len(inside), np.uint64)
     for k in range(ORDER):
-        back = ORDER - 1 - k  # bytes between this one and the end of the n-gram
+        back = ORDER - 1 - k  # letters between this one and the end of the n-gram
         in_word = place - back
-        value = np.where(in_word > before, letters[k:k + len(grams)], np.where(in_word == before, np.uint64(32), np.uint64(0)))
-        grams = (grams << _BYTE) | value
+        value = np.where(in_word > before, letters[k:k + len(grams)], np.where(in_word == before, np.uint64(_BLANK), np.uint64(0)))
+        grams = (grams << _LETTER) | value
     return grams * inside
 
 
@@ -66,10 +97,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = batch.column("toxic").to_numpy()
         for first, texts in kernels.slices(batch.column("text")):
+            texts = _letters(texts)
             grams = _grams(texts)
-            of_byte = np.repeat(toxic[first:first + len(texts.offsets) - 1], np.diff(texts.offsets))
+            of_letter = np.repeat(toxic[first:first + len(texts.offsets) - 1], np.diff(texts.offsets))
             for value in (0, 1):
-                gram, n = np.unique(grams[(of_byte == value) & (grams > 0)], return_counts=True)
+                gram, n = np.unique(grams[(of_letter == value) & (grams > 0)], return_counts=True)
                 found = pd.concat([found, pd.DataFrame({"gram": gram.astype(np.int64), "toxic": value, "n": n})])
         found = found.groupby(["gram", "toxic"], as_index=False)["n"].sum()
     yield pa.RecordBatch.from_pandas(found, preserve_index=False)
@@ -77,17 +109,17 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _kneser_ney(grams: np.ndarray, counts: np.ndarray) -> ToxicityModel:
     """The table for distinct ``grams`` and their ``counts`` [2, grams] in ordinary and toxic texts."""
-    contexts, of = np.unique(grams >> _BYTE, return_inverse=True)
+    contexts, of = np.unique(grams >> _LETTER, return_inverse=True)
     total = np.array([np.bincount(of, c, len(contexts)) for c in counts])
     types = np.array([np.bincount(of, c > 0, len(contexts)) for c in counts])
     # The shared lower order: how many different n-grams end in these letters, within their own context.
-    endings, ending, extensions = np.unique(grams & np.uint64((1 << 8 * (ORDER - 1)) - 1), return_inverse=True, return_counts=True)
-    _, group = np.unique(endings >> _BYTE, return_inverse=True)
-    alphabet = max(1, len(np.unique(grams & np.uint64(255))))
+    endings, ending, extensions = np.unique(grams & np.uint64((1 << 16 * (ORDER - 1)) - 1), return_inverse=True, return_counts=True)
+    _, group = np.unique(endings >> _LETTER, return_inverse=True)
+    alphabet = max(1, len(np.unique(grams & _LAST)))
     shared = (extensions + 1 / alphabet) / (np.bincount(group, extensions) + 1)[group]
     unseen = np.where(total > 0, DISCOUNT * types / np.maximum(total, 1), 1)
     seen = np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1)[:, of] + unseen[:, of] * shared[ending]
-    keys = np.concatenate([contexts | np.uint64(1 << 63), grams])
+    keys = np.concatenate([contexts | _CONTEXT, grams])
     evidence = np.concatenate([np.diff(np.log(unseen), axis=0)[0], np.diff(np.log(seen), axis=0)[0]])
     strongest_last = np.argsort(np.abs(evidence), kind="stable")  # of entries in one slot, the last stays
     table = ToxicityModel(np.zeros(SLOTS, np.uint64), np.zeros(SLOTS, np.float32))
@@ -97,9 +129,10 @@ def _kneser_ney(grams: np.ndarray, counts: np.ndarray) -> ToxicityModel:
 
 
 def _evidence(texts: kernels.Texts, model: ToxicityModel) -> np.ndarray:
-    """Evidence per letter in the most toxic word of each text; 0 for a text without letters."""
-    result = np.zeros(len(texts.offsets) - 1)
-    words = kernels.find_words(texts, _NOT_LETTERS)
+    """[texts, 2] evidence per letter in the most toxic word, and root of the share of telling words; 0 without letters."""
+    result = np.zeros((len(texts.offsets) - 1, 2))
+    texts = _letters(texts)
+    words = kernels.find_words(texts, _BLANKS)
     if not len(words.starts):
         return result
     grams = _grams(texts)
@@ -107,12 +140,15 @@ def _evidence(texts: kernels.Texts, model: ToxicityModel) -> np.ndarray:
     known = model.keys[slot] == grams
     value = np.where(known, model.evidence[slot], 0)
     rest = np.flatnonzero(~known & (grams > 0))
-    contexts = (grams[rest] >> _BYTE) | np.uint64(1 << 63)
+    contexts = (grams[rest] >> _LETTER) | _CONTEXT
     slot = _slot(contexts)
     value[rest] = np.where(model.keys[slot] == contexts, model.evidence[slot], 0)
-    per_letter = np.add.reduceat(value, words.starts, dtype=float) / (words.ends - words.starts)
-    some = np.flatnonzero(np.diff(words.bounds))
-    result[some] = np.maximum.reduceat(per_letter, words.bounds[some])
+    of_word = np.add.reduceat(value, words.starts, dtype=float)
+    n_words = np.diff(words.bounds)
+    some = np.flatnonzero(n_words)
+    result[some, 0] = np.maximum.reduceat(of_word / (words.ends - words.starts), words.bounds[some])
+    telling = np.add.reduceat(of_word > TELLING, words.bounds[some], dtype=float)
+    result[some, 1] = np.sqrt(telling / (n_words[some] + FEW_WORDS))
     return result
 
 
@@ -123,16 +159,27 @@ def score_text(model: ToxicityModel) -> Callable[[str], Column]:
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             found = [_evidence(texts, model) for _, texts in kernels.slices(column)]
-            x = np.concatenate(found) if found else np.zeros(0)
-            yield pa.array(1 / (1 + np.exp(-np.clip(model.slope * x + model.offset, -500, 500))))
+            x = np.concatenate([np.zeros((0, 2)), *found]) @ model.weights[:-1] + model.weights[-1]
+            yield pa.array(1 / (1 + np.exp(-np.clip(x, -500, 500))))
 
     return score
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a slightly damped logistic regression, by Newton's method."""
-    design, weights = np.column_stack([x, np.ones_like(x)]), np.zeros(2)
-    damping = np.diag([1e-2, 1e-2])
+def _measure(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_evidence(texts, model) for _, texts in kernels.slices(batch.column("text"))]
+            worst, telling = np.concatenate([np.zeros((0, 2)), *found]).T
+            yield pa.record_batch({"toxic": batch.column("toxic"), "worst": pa.array(worst), "telling": pa.array(telling)})
+
+    return measure
+
+
+def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
+    """Weights and offset of a slightly damped logistic regression on the columns of ``x``, by Newton's method."""
+    mean, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    design = np.column_stack([(x - mean) / spread, np.ones(len(x))])
+    weights, damping = np.zeros(design.shape[1]), np.eye(design.shape[1]) * 0.1
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(design @ weights, -500, 500)))
         gradient = design.T @ (y - p) - damping @ weights
@@ -140,7 +187,8 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
         weights += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-8:
             break
-    return float(weights[0]), float(weights[1])
+    slopes = weights[:-1] / spread
+    return (*slopes.tolist(), float(weights[-1] - slopes @ mean))
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: int = MAX_SAMPLE) -> ToxicityModel:
@@ -162,9 +210,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = MAX_SAMPLE) -> Toxic
         raise ValueError("the labelled texts lack a class")
     counts = counts.sort_values("gram")
     model = _kneser_ney(counts["gram"].to_numpy().astype(np.uint64), counts[["ordinary", "toxic"]].to_numpy(float).T)
-    tried = texts.where("not fits").select("toxic", score_text(model)("text").alias("p")).toPandas()
+    tried = texts.where("not fits").select("toxic", "text").mapInArrow(
+        _measure(model), "toxic int, worst double, telling double").toPandas()
     if tried["toxic"].nunique() < 2:
         return model
-    p = tried["p"].clip(1e-12, 1 - 1e-12)
-    slope, offset = _logistic(np.log(p / (1 - p)).to_numpy(), tried["toxic"].to_numpy(float))
-    return ToxicityModel(model.keys, model.evidence, slope, offset)
+    return replace(model, weights=_logistic(tried[["worst", "telling"]].to_numpy(), tried["toxic"].to_numpy(float)))

@@ -88,6 +88,20 @@ def test_toxic_forms_are_found_in_held_out_texts(spark):
         toxicity.train(docs, labels.where("toxic = 1"))
 
 
+def test_toxic_texts_are_found_by_words_that_ordinary_texts_have_seldom(spark):
+    rng = random.Random(8)
+
+    def text(toxic: bool) -> str:  # words made up for the test; "réeux..." are frequent in toxic texts only
+        return " ".join(("réeux" if rng.random() < (0.05 if toxic else 0.002) else "") + prose("es", 1, rng) for _ in range(200))
+
+    rows = [(i, int(i % 5 == 0), text(i % 5 == 0)) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, toxic int, text string")
+    model = toxicity.train(docs, docs.where("doc_id < 400").select("doc_id", "toxic"))
+    found = docs.where("doc_id >= 400").select("toxic", (toxicity.score_text(model)("text") >= 0.5).alias("found")).collect()
+    assert np.mean([r.found for r in found if r.toxic]) > 0.8
+    assert np.mean([r.found for r in found if not r.toxic]) < 0.05
+
+
 def tokens_of(text):
     return (text or "").encode().lower().split() + [None]
 
