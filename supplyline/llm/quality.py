@@ -16,7 +16,7 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
-# Frequent function words of the languages the rules are meant for; counted in lower and title case.
+# Frequent function words by language; counted in lower and title case.
 STOP_WORDS = {
     "en": "the of and to in a is that for it as was with be by on not he his this are or from at",
     "de": "der die das und in den von zu mit sich des auf für ist im dem nicht ein eine einen auch einer",
@@ -30,19 +30,25 @@ _SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class Rule:
-    """A text fails the rule if ``measure`` lies outside ``least`` to ``most``."""
+    """A text fails the rule if ``measure`` lies outside ``least`` to ``most``.
+
+    The rule holds for texts of ``min_words`` words or more and, if ``languages`` are given, in one of them only.
+    """
 
     name: str
     measure: str
     least: float | None = None
     most: float | None = None
+    min_words: int = 0
+    languages: tuple[str, ...] = ()
 
 
 # Shares are of words, or of the lines that have a word.
 RULES = (
     Rule("word_length", "word_chars / n_words", 2.5, 12),
     Rule("symbols", "n_symbols / n_words", most=0.1),
-    Rule("stop_words", "n_stop_words / n_words", least=0.02),
+    # About a quarter of the words of clean prose are listed: of a million texts of 50 words, one has none of them.
+    Rule("stop_words", "n_stop_words / n_words", least=0.02, min_words=50, languages=tuple(STOP_WORDS)),
     Rule("repeated_lines", "n_dup_lines / n_lines", most=0.34),
     Rule("bullet_lines", "n_bullet_lines / n_lines", most=0.9),
     Rule("cut_lines", "n_cut_lines / n_lines", most=0.5),
@@ -108,14 +114,19 @@ def _measures(text: Column) -> dict[str, Column]:
     }
 
 
-def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", out: str = "quality") -> DataFrame:
+def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", out: str = "quality",
+          lang: str = "lang") -> DataFrame:
     """``docs`` with a struct column ``out``: the measures of each text, ``base_failed``, ``failed`` and ``kept``.
 
     ``base_failed``: under ``MIN_WORDS`` words, or over ``MAX_REPEATED_PERCENT`` % of them in repeated windows.
     ``failed`` names the rules the text fails; a rule whose measure is undefined (no words, no lines) isn't failed.
     ``kept``: neither. A null text counts as empty and is not kept. A column named ``out`` is replaced.
+
+    Column ``lang`` has the texts' languages as codes such as ``en`` or ``en-GB``; rules for some languages leave out
+    texts whose language isn't known.
     """
     measures = _measures(F.col(text))
+    language = F.lower(F.regexp_extract(F.col(lang), "^[A-Za-z]+", 0)) if lang in docs.columns else F.lit(None).cast("string")
     names = ["word_chars", "n_symbols"]
 
     def verdict(m: Column) -> Column:
@@ -127,6 +138,10 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",
             value = F.try_divide(values[above], values[below])
             outside = [value < rule.least] * (rule.least is not None) + [value > rule.most] * (rule.most is not None)
             found = outside[0] if len(outside) == 1 else outside[0] | outside[1]
+            if rule.min_words:
+                found &= values["n_words"] >= rule.min_words
+            if rule.languages:
+                found &= m["language"].isin(*rule.languages)
             return F.when(found, F.lit(rule.name))
 
         base = (values["n_words"] < MIN_WORDS) | (100 * values["n_repeat_words"] > MAX_REPEATED_PERCENT * values["n_words"])
@@ -134,4 +149,4 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",
         return F.struct(*[v.alias(n) for n, v in values.items()], base.alias("base_failed"), failed.alias("failed"),
                         (~base & (F.size(failed) == 0)).alias("kept"))
 
-    return docs.withColumn(out, _bound(F.struct(*[c.alias(n) for n, c in measures.items()]), verdict))
+    return docs.withColumn(out, _bound(F.struct(*[c.alias(n) for n, c in measures.items()], language.alias("language")), verdict))

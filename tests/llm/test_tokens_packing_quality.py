@@ -77,3 +77,13 @@ def test_quality_measures_and_verdicts(spark):
     by_id = {r.doc_id: r.quality for r in found}
     assert by_id[0].kept and not by_id[1].kept and "symbols" in by_id[1].failed and not by_id[2].kept
     assert quality.judge(docs.limit(0)).count() == 0
+
+
+def test_stop_words_are_asked_of_long_texts_in_listed_languages_only(spark):
+    russian = " ".join(f"слово{i}" for i in range(80))
+    headline = "Heavy rain floods several mountain villages; hundreds leave homes overnight"
+    no_prose = " ".join(f"word{i}" for i in range(80))
+    rows = [(russian, "ru", True), (russian, None, True), (headline, "en", True), (no_prose, "en", False), (no_prose, "en-GB", False)]
+    docs = spark.createDataFrame(rows, "text string, lang string, clean boolean")
+    for r in quality.judge(docs).collect():
+        assert r.quality.kept == r.clean and r.quality.failed == ([] if r.clean else ["stop_words"])
