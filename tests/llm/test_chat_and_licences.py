@@ -45,3 +45,22 @@ def test_notices_and_inherited_licences(spark):
         "ab/license_check.py": ("MIT", ""), "a/n.txt": ("CC-BY-NC-4.0", None)}
     assert licences.scan_licences(files.where("path like 'a/%.py'")).where("licence is not null").count() == 1
     assert licences.scan_licences(files.limit(0)).count() == 0
+
+
+def test_versions_wrapped_headers_and_long_lines(spark):
+    gnu = ("/* This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU {}Public License"
+           "\n * as published by the Free Software Foundation; either version {}\n * of the License, or any later version. */")
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that\n"
+    texts = {
+        "GPL-2.0": ["# SPDX-License-Identifier: GPL-2.0-only", gnu.format("General ", 2), "GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991"],
+        "GPL-3.0": [gnu.format("General ", 3)], "AGPL-3.0": [gnu.format("Affero General ", 3)],
+        "LGPL-2.1": [gnu.format("Lesser General ", 2.1)], "MIT OR Apache-2.0": ["// SPDX-License-Identifier: MIT OR Apache-2.0"],
+        "BSD-2-Clause": ["/* SPDX-License-Identifier: BSD-2-Clause */", bsd],
+        "BSD-3-Clause": [bsd + "Neither the name of Some Firm nor the names of its\ncontributors may be used to endorse or promote\n"
+                         "products derived from this software without permission"],
+        "ISC": ["Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"],
+        "MIT": ["/*! tool v1.2 | (c) Some Firm | Released under the MIT License */ " + "!function(a,b){return a+b}(x1,y2);" * 50],
+    }
+    rows = [(f"{name}/{i}.c", text, name) for name, found in texts.items() for i, text in enumerate(found)]
+    found = licences.own_licences(spark.createDataFrame(rows, "path string, text string, name string"))
+    assert {r.path: r.licence for r in found.collect()} == {path: name for path, _, name in rows}
