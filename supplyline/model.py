@@ -13,8 +13,10 @@ from collections.abc import Callable
 from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from supplyline import schema
+from supplyline.functions import names
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,20 @@ class Model:
     def with_tables(self, **tables: DataFrame) -> Model:
         return replace(self, **tables)
 
+    def with_one_spelling(self) -> Model:
+        """The same model with each name in one spelling, so that reports ignore case, accents and extra spaces.
+
+        Statuses that reports test for keep the spelling they are tested against.
+        """
+        named = {name: [c for c in schema.NAME_COLUMNS if c in df.columns] for name, df in self.tables().items()}
+        counts = functools.reduce(lambda a, b: a.unionByName(b), [
+            names.count_spellings(self.table(name), columns) for name, columns in named.items() if columns])
+        # A column that several tables have, such as order_status, gets one spelling in all of them.
+        counts = counts.groupBy("column_name", "spelling").agg(F.sum("line_count").alias("line_count"))
+        preferred = names.preferred_spellings(counts, schema.TESTED_STATUSES)
+        return self.with_tables(**{name: names.respell(self.table(name), preferred, columns)
+                                   for name, columns in named.items() if columns})
+
     def register_views(self) -> None:
         """Expose the tables to ``spark.sql`` under their own names, for ad hoc questions."""
         for name, df in self.tables().items():
@@ -72,26 +88,34 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report(fn: Callable[[Model], DataFrame]) -> Callable[..., DataFrame]:
-    """Let a report take either a ``Model`` or a session and a folder of model tables."""
+    """Let a report take either a ``Model`` or a session and a folder of model tables.
+
+    Text compares exactly unless ``ignore_spelling=True`` is given: then case, accents and extra spaces don't matter.
+    """
 
     @functools.wraps(fn)
-    def run(source, *args, **options):
-        if isinstance(source, Model):
-            return fn(source, *args, **options)
-        folder, *rest = args
-        return fn(load_model(source, folder), *rest, **options)
+    def run(source, *args, ignore_spelling: bool = False, **options):
+        model, rest = (source, args) if isinstance(source, Model) else (load_model(source, args[0]), args[1:])
+        return fn(model.with_one_spelling() if ignore_spelling else model, *rest, **options)
 
     return run
 
 
-def feed_job(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Let a feed operator take either the feed DataFrame or a session and a folder holding the feed."""
+def job_on(table: str) -> Callable[..., Callable[..., DataFrame]]:
+    """Let an operator on raw lines take either their DataFrame or a session and the folder that holds ``table``."""
 
-    @functools.wraps(fn)
-    def run(source, *args, **options):
-        if isinstance(source, DataFrame):
-            return fn(source, *args, **options)
-        folder, *rest = args
-        return fn(read_feed(source, folder), *rest, **options)
+    def decorate(fn: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(fn)
+        def run(source, *args, **options):
+            if isinstance(source, DataFrame):
+                return fn(source, *args, **options)
+            folder, *rest = args
+            return fn(read_table(source, folder, table), *rest, **options)
 
-    return run
+        return run
+
+    return decorate
+
+
+feed_job = job_on("order_feed")
+archive_job = job_on("feed_archive")

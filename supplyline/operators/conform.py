@@ -43,13 +43,16 @@ def clean_lines(feed: DataFrame) -> DataFrame:
     return feed.where(is_clean()).select(*typed_columns())
 
 
-def failed_cells(feed: DataFrame) -> DataFrame:
-    """(source_seq, column_name, raw_value, reason) for each failed cell; only failing lines are unpivoted."""
+def failed_in_line() -> Column:
+    """The failed cells of a line, as an array of (column_name, raw_value, reason)."""
     cells = [F.struct(F.lit(name).alias("column_name"), raw.alias("raw_value"), reason.alias("reason"))
              for name, raw, reason in _checks()]
-    return (feed.where(~is_clean())
-            .select("source_seq", F.inline(F.array(*cells)))
-            .where(F.col("reason").isNotNull()))
+    return F.filter(F.array(*cells), lambda cell: cell["reason"].isNotNull())
+
+
+def failed_cells(feed: DataFrame) -> DataFrame:
+    """(source_seq, column_name, raw_value, reason) for each failed cell; only failing lines are unpivoted."""
+    return feed.where(~is_clean()).select("source_seq", F.inline(failed_in_line()))
 
 
 @feed_job

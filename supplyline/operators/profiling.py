@@ -6,13 +6,15 @@ turned into rows with ``inline`` after the aggregate, so nothing but one small r
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyline import schema
+from supplyline.functions import names
 from supplyline.functions.convert import failure_reason
 from supplyline.functions.measures import count_where
-from supplyline.model import feed_job
+from supplyline.model import archive_job, feed_job
+from supplyline.operators.conform import failed_in_line, is_clean
 
 
 def null_mask(df: DataFrame, keep: tuple[str, ...] = ("source_seq",)) -> DataFrame:
@@ -68,6 +70,39 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
     )
 
 
+@feed_job
+def unify_spellings(feed: DataFrame) -> DataFrame:
+    """Spellings in the feed's name columns that differ only in case, accents or spaces, with the one to prefer.
+
+    One row per exact spelling of each name that has two or more. ``names.respell`` applies the result to a table.
+    """
+    columns = list(schema.NAME_COLUMNS)
+    return names.preferred_spellings(names.count_spellings(feed, columns))
+
+
+@archive_job
+def quarantine_summary(archive: DataFrame) -> DataFrame:
+    """Cells and lines that fail their column's type, per export day, column and reason.
+
+    A row with null ``column_name`` and ``reason`` stands for the whole day; a clean day has one too, with zeros.
+    ``exported_lines`` counts all lines of the day. In one pass, each line gives an entry for itself and one for each
+    failed cell. Tasks sum these up before the shuffle, so a day that holds most lines costs no more than another.
+    """
+    lines = archive.select("export_date", F.when(~is_clean(), failed_in_line()).alias("_failed"))
+    bad = F.coalesce(F.size("_failed"), F.lit(0))
+    nothing = F.lit(None).cast("string")
+    one = F.lit(1)
+    day = F.struct(nothing.alias("column_name"), nothing.alias("reason"), bad.alias("cells"),
+                   (bad > 0).cast("int").alias("lines"), one.alias("exported_lines"))
+    cells = F.transform("_failed", lambda cell: F.struct(cell["column_name"].alias("column_name"), cell["reason"].alias("reason"),
+                                                         one.alias("cells"), one.alias("lines"), F.lit(0).alias("exported_lines")))
+    entries = lines.select("export_date", F.inline(F.when(F.col("_failed").isNull(), F.array(day)).otherwise(F.concat(F.array(day), cells))))
+    per_day = Window.partitionBy("export_date")
+    return (entries.groupBy("export_date", "column_name", "reason")
+            .agg(F.sum("cells").alias("cells"), F.sum("lines").alias("lines"), F.sum("exported_lines").alias("exported_lines"))
+            .withColumn("exported_lines", F.max("exported_lines").over(per_day)))
+
+
 # DuckDB statements stating the same results as the feed profiles above.
 PROFILE_FEED_COLUMNS_SQL = "\nUNION ALL\n".join(
     f"SELECT CAST({i + 1} AS INTEGER) AS position, '{name}' AS column_name, "

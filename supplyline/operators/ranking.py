@@ -15,6 +15,20 @@ from pyspark.sql import functions as F
 from supplyline.session import shared_dir
 
 
+def equal_groups(df: DataFrame, order: list[Column], groups: int, out: str) -> DataFrame:
+    """Adds ``out``: which of ``groups`` parts, cut along the total order ``order``, a row falls into, from 1.
+
+    Their sizes differ by at most one, the larger ones first. With fewer rows than groups the last ones stay empty.
+    """
+    ranked = running_total(df.withColumn("_one", F.lit(1)), order, "_one").drop("_one", "_running")
+    rows = ranked.agg(F.count(F.lit(1)).alias("rows")).scalar()
+    size, larger = F.floor(rows / groups), rows % groups
+    before = F.col("_rank") - 1
+    in_larger = F.floor(before / (size + 1))
+    later = F.try_divide(before - larger * (size + 1), size)
+    return ranked.withColumn(out, (1 + F.when(in_larger < larger, in_larger).otherwise(larger + F.floor(later))).cast("int")).drop("_rank")
+
+
 def running_total(df: DataFrame, order: list[Column], value: str, partitions: int | None = None) -> DataFrame:
     """Adds ``_rank`` (1-based position in ``order``) and ``_running`` (sum of ``value`` up to and
     including the row). ``order`` must be a total order (end it with a unique key)."""
@@ -31,6 +45,6 @@ def running_total(df: DataFrame, order: list[Column], value: str, partitions: in
     offsets = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_rank_offset"),
                            F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_sum_offset"))
     return (within.join(offsets, "_part")
-            .withColumn("_rank", (F.col("_local_rank") + F.col("_rank_offset")).cast("int"))
+            .withColumn("_rank", F.col("_local_rank") + F.col("_rank_offset"))
             .withColumn("_running", F.col("_local_sum") + F.col("_sum_offset"))
             .drop("_part", "_local_rank", "_local_sum", "_rank_offset", "_sum_offset"))

@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyline import schema
-from supplyline.model import Model, feed_job, read_table, report, table_path
+from supplyline.model import Model, feed_job, load_model_from_catalog, read_table, report, table_path
 from supplyline.operators import conform
 from supplyline.operators.splits import keep_first, project_split, split_keys, split_table
 from supplyline.plans.reports import REPORTS
 from supplyline.session import work_dir
-from supplyline.sources.catalog import ensure_database, replace_table
+from supplyline.sources.catalog import ensure_database, replace_table, switch_table, write_version
 
 
 def _summary(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
@@ -126,22 +126,21 @@ def upsert_orders(feed: DataFrame, orders: DataFrame) -> DataFrame:
     return upsert_rows(conform.clean_lines(feed), orders, schema.ORDERS)
 
 
-def upsert_feed_into_model(feed: DataFrame, model_dir: str, target_dir: str) -> DataFrame:
-    """Merge the feed into the Parquet model in ``model_dir``, latest export wins, for the order, line,
-    customer and processing tables; returns the merged order table.
+def upsert_feed_into_model(feed: DataFrame, database: str) -> DataFrame:
+    """Merge the feed into the model published in ``database``, latest export wins, for the order, line, customer and
+    processing tables; returns the merged order table.
 
-    The result is a new version of all seven tables in ``target_dir``, another folder. The stored version is only
-    read, so a stop loses nothing: run the job again, and let readers switch folders once it has returned.
+    Readers find the old tables until the new versions are complete. After a stop, run the job again: a second merge of
+    the same feed changes nothing.
     """
     spark = feed.sparkSession
-    if os.path.normpath(target_dir) == os.path.normpath(model_dir):
-        raise ValueError("the new version needs a folder of its own")
+    model = load_model_from_catalog(spark, database)
     clean = typed_clean_lines(feed)
-    for spec in schema.MODEL_TABLES:
-        stored = read_table(spark, model_dir, spec.name)
-        merged = upsert_rows(clean, stored, spec) if spec in UPSERT_TABLES else stored
-        merged.write.mode("overwrite").parquet(table_path(target_dir, spec.name))
-    return read_table(spark, target_dir, schema.ORDERS.name)
+    versions = {spec.name: write_version(upsert_rows(clean, model.table(spec.name), spec), f"{database}.{spec.name}")
+                for spec in UPSERT_TABLES}
+    for name, version in versions.items():
+        switch_table(spark, f"{database}.{name}", version)
+    return spark.table(f"{database}.{schema.ORDERS.name}")
 
 
 @report
@@ -156,6 +155,26 @@ def refresh_report_tables(m: Model, database: str = "supply_reports") -> DataFra
     return functools.reduce(lambda a, b: a.unionByName(b), counts)
 
 
+@feed_job
+def reports_from_feed(feed: DataFrame, database: str = "supply_from_feed") -> DataFrame:
+    """Take the raw feed all the way: publish its model, run the reports on the published tables and store them.
+
+    The model goes to ``database`` as in ``publish_model_from_feed``, the reports to ``<database>_reports``. Returns one
+    row per report: its rows and ``control_total``, the sum of its last column (null if that holds no value), to compare
+    one run with the next. The sum is exact, so the same feed gives the same totals.
+    """
+    spark = feed.sparkSession
+    publish_model_from_feed(feed, database)
+    refresh_report_tables(load_model_from_catalog(spark, database), f"{database}_reports")
+    totals = []
+    for name in REPORTS:
+        stored = spark.table(f"{database}_reports.{name}")
+        total = F.sum(F.col(stored.columns[-1]).cast("decimal(38,6)")).cast("double")
+        totals.append(stored.agg(F.count(F.lit(1)).alias("row_count"), total.alias("control_total"))
+                      .select(F.lit(name).alias("report_name"), "row_count", "control_total"))
+    return functools.reduce(lambda a, b: a.unionByName(b), totals)
+
+
 def copy_model(m: Model, directory: str) -> str:
     """Write the model as Parquet tables under ``directory`` and return it (a working copy to update)."""
     for name, df in m.tables().items():

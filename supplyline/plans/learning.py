@@ -7,6 +7,8 @@ computed from per-category sums, so no step collects rows to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from supplyline.functions import measures as M
 from supplyline.model import Model, report
+from supplyline.operators.ranking import equal_groups
 from supplyline.plans.inventory import product_categories
 from supplyline.session import work_dir
 
@@ -99,18 +102,37 @@ def score_late_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
     filled = rows.fillna(0, subset=list(NUMERIC_FEATURES)).fillna(MISSING, subset=list(CATEGORICAL_FEATURES))
     score = vector_to_array("probability")[1]
     return model.transform(filled).select("order_id", score.alias("late_risk_score"),
-                                          (score >= 0.5).alias("predicted_late"))
+                                          (score >= 0.5).alias("predicted_late"), (F.col("label") == 1).alias("flagged_late"))
+
+
+def score_held_out(m: Model, model_path: str) -> DataFrame:
+    """Fit the late-risk model on the training orders, store it at ``model_path`` and score the other orders with it."""
+    rows = late_risk_rows(m)
+    fit_late_risk(rows.where(~is_held_out("order_id"))).write().overwrite().save(model_path)
+    return score_late_risk(PipelineModel.load(model_path), rows.where(is_held_out("order_id")))
 
 
 @report
 def late_delivery_risk_classifier(m: Model, model_path: str | None = None) -> DataFrame:
     """Learn the late-delivery risk flag from order-time attributes on the training orders, store the
     fitted pipeline at ``model_path`` and score the held-out orders (late_risk_score in [0, 1])."""
-    rows = late_risk_rows(m)
-    model = fit_late_risk(rows.where(~is_held_out("order_id")))
-    path = model_path or work_dir(m.spark, "late_risk_model")
-    model.write().overwrite().save(path)
-    return score_late_risk(PipelineModel.load(path), rows.where(is_held_out("order_id")))
+    return score_held_out(m, model_path or work_dir(m.spark, "late_risk_model")).drop("flagged_late")
+
+
+@report
+def late_risk_calibration(m: Model, groups: int = 10) -> DataFrame:
+    """How often orders turn out late where the late-risk model expects it little or much.
+
+    The held-out orders, sorted by score and then order id, are cut into ``groups`` of equal size (``decile`` 1 has the
+    lowest scores). Each row has the group's orders, their mean score and how many of them were flagged late.
+    """
+    scored = score_held_out(m, work_dir(m.spark, f"late_risk_model-{uuid.uuid4().hex}"))
+    cut = equal_groups(scored, [F.col("late_risk_score").asc(), F.col("order_id").asc()], groups, "decile")
+    # Decimals add up exactly, so the mean of a group with higher scores is never the smaller one.
+    score = F.col("late_risk_score").cast("decimal(20,18)")
+    late, orders = M.count_where(F.col("flagged_late")), F.count(F.lit(1))
+    return cut.groupBy("decile").agg(orders.alias("orders"), F.avg(score).cast("double").alias("mean_score"),
+                                     late.alias("flagged_late"), (late / orders).alias("late_share"))
 
 
 @report

@@ -80,9 +80,9 @@ WHERE o.shipping_date IS NOT NULL
 GROUP BY 1
 """
 
-# Cumulative revenue shares that close classes A and B (the rest is C).
-CLASS_A_SHARE = 0.8
-CLASS_B_SHARE = 0.95
+# Cumulative revenue, in percent, that closes classes A and B (the rest is C).
+CLASS_A_PERCENT = 80
+CLASS_B_PERCENT = 95
 
 
 @report
@@ -96,12 +96,13 @@ def product_abc_classes(m: Model) -> DataFrame:
                .withColumn("revenue", F.col("revenue").cast("decimal(38,2)")))
     total = revenue.agg(F.sum("revenue")).scalar()
     ranked = running_total(revenue, [F.col("revenue").desc(), F.col("product_card_id").asc()], "revenue")
-    share_before = F.try_divide(F.col("_running") - F.col("revenue"), total)
+    # Compared without a division, whose rounding could lift a share over the limit.
+    before = 100 * (F.col("_running") - F.col("revenue"))
     return ranked.select(
-        "product_card_id", "product_name", "revenue", F.col("_rank").alias("revenue_rank"),
+        "product_card_id", "product_name", "revenue", F.col("_rank").cast("int").alias("revenue_rank"),
         M.ratio("_running", total, M.MEAN_OF_MONEY, numerator_scale=2, denominator_scale=2)
         .alias("cumulative_share"),
-        F.when(share_before < CLASS_A_SHARE, F.lit("A")).when(share_before < CLASS_B_SHARE, F.lit("B"))
+        F.when(before < CLASS_A_PERCENT * total, F.lit("A")).when(before < CLASS_B_PERCENT * total, F.lit("B"))
         .otherwise(F.lit("C")).alias("abc_class"))
 
 
@@ -118,8 +119,8 @@ WITH revenue AS (
 )
 SELECT product_card_id, product_name, revenue, revenue_rank,
        {ratio_sql("running", "total", 6, numerator_scale=2, denominator_scale=2)} AS cumulative_share,
-       CASE WHEN (running - revenue) / NULLIF(total, 0) < 0.8 THEN 'A'
-            WHEN (running - revenue) / NULLIF(total, 0) < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+       CASE WHEN 100 * (running - revenue) < 80 * total THEN 'A'
+            WHEN 100 * (running - revenue) < 95 * total THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked
 """
 

@@ -222,3 +222,11 @@ LATE_DELIVERY = "Late delivery"
 ON_TIME = "Shipping on time"
 CANCELED = "Shipping canceled"
 COMPLETE = "COMPLETE"
+TESTED_STATUSES = (LATE_DELIVERY, ON_TIME, CANCELED, COMPLETE)
+
+# Columns that hold names people type or systems print, whose spelling may vary.
+NAME_COLUMNS = (
+    "market_location", "order_city", "order_state", "order_country", "order_region", "customer_city", "customer_state",
+    "customer_country", "customer_segment", "category_name", "department_name", "product_name", "shipping_mode",
+    "delivery_status", "order_status", "transaction_type",
+)

@@ -1,13 +1,16 @@
-"""Catalog tables whose files live at a fixed place under their database's folder.
+"""Catalog tables that readers find complete at any time, also while a job replaces them or after it was stopped.
 
-A table is written as Parquet at ``<database location>/<table>`` and registered over that folder. Writing the
-files first and registering them second gives the same result whether or not the session's catalog already
-knows the table, so a job rerun from a new session replaces (or appends to) the same table instead of
-failing on a folder it left behind.
+Every version of a table is written to a folder of its own and registered as ``<table>_v<id>``. Readers use
+``<table>``, a view on the version in force. Once a new version is complete, one change of the catalog points the view
+to it: a job stopped before that leaves the earlier version in place, one stopped after it the new one. Columns, types
+and buckets may change from one version to the next. Earlier versions stay readable under their own names and keep
+their files, until whoever runs the database drops them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -17,11 +20,6 @@ def ensure_database(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
-def table_location(spark: SparkSession, table: str) -> str:
-    database, name = table.split(".")
-    return f"{ensure_database(spark, database)}/{name}"
-
-
 def _stored_location(spark: SparkSession, table: str) -> str | None:
     """The folder of a table that the catalog knows."""
     if not spark.catalog.tableExists(table):
@@ -29,29 +27,47 @@ def _stored_location(spark: SparkSession, table: str) -> str | None:
     return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
 
 
-def _register(spark: SparkSession, table: str, location: str) -> None:
-    if spark.catalog.tableExists(table):
-        spark.catalog.refreshTable(table)
+def write_version(df: DataFrame, table: str, buckets: int | None = None, bucket_by: str | None = None) -> str:
+    """Write ``df`` as a new version of ``table`` (``database.name``) and return the version's name.
+
+    Readers of ``table`` don't see it yet. With ``buckets``, rows are dealt out and sorted by ``bucket_by``, so that
+    joins between tables bucketed alike need no shuffle.
+    """
+    database, name = table.split(".")
+    version = f"{name}_v{uuid.uuid4().hex}"
+    location = f"{ensure_database(df.sparkSession, database)}/{version}"
+    if buckets:
+        # Dealt out as the buckets are, so that each bucket is one file.
+        writer = df.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     else:
-        spark.catalog.createTable(table, path=location, source="parquet")
+        writer = df.write
+    writer.format("parquet").option("path", location).saveAsTable(f"{database}.{version}")
+    return f"{database}.{version}"
 
 
-def replace_table(df: DataFrame, table: str) -> DataFrame:
-    """Replace ``table`` (``database.name``), its definition included, with ``df`` and return the table."""
-    spark = df.sparkSession
-    location = table_location(spark, table)
-    # An earlier definition may have buckets or columns that the new files lack.
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    df.write.mode("overwrite").parquet(location)
-    _register(spark, table, location)
+def switch_table(spark: SparkSession, table: str, version: str) -> DataFrame:
+    """Let readers of ``table`` find ``version`` from now on; returns the table."""
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW":
+        # Defined by other means. Its definition makes way for the view; its files stay.
+        spark.sql(f"ALTER TABLE {table} RENAME TO {table}_v{uuid.uuid4().hex}")
+    spark.sql(f"CREATE OR REPLACE VIEW {table} AS SELECT * FROM {version}")
     return spark.table(table)
 
 
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Replace ``table`` (``database.name``), its columns included, with ``df`` and return the table."""
+    return switch_table(df.sparkSession, table, write_version(df, table))
+
+
 def append_table(df: DataFrame, table: str, location: str | None = None) -> DataFrame:
     """Append ``df`` to ``table`` where the catalog has it, creating it (at ``location``) if missing; return it."""
     spark = df.sparkSession
-    ensure_database(spark, table.split(".")[0])
-    location = _stored_location(spark, table) or location or table_location(spark, table)
+    database, name = table.split(".")
+    folder = ensure_database(spark, database)
+    location = _stored_location(spark, table) or location or f"{folder}/{name}"
     df.write.mode("append").parquet(location)
-    _register(spark, table, location)
+    if spark.catalog.tableExists(table):
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=location, source="parquet")
     return spark.table(table)

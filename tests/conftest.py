@@ -30,7 +30,7 @@ def table_dir(data_dir: str, name: str) -> str:
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in [t.name for t in schema.MODEL_TABLES] + ["order_feed"]:
+    for name in [t.name for t in schema.MODEL_TABLES] + ["order_feed", "feed_archive"]:
         con.sql(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return con
 
