@@ -8,12 +8,14 @@ the same everywhere.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyline.llm import chat, decontaminate, hmm, language, packing, quality, simhash, tokens, toxicity
+from supplyline.llm import chat, decontaminate, hmm, language, packing, quality, simhash, tokens, toxicity, warc
 from supplyline.model import read_table
+from supplyline.session import work_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -89,3 +91,10 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         tokens.count_tokens(tokenizer_file())("text").alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as WARC archives to a new folder of the shared one, and what the archives hold of each."""
+    place = work_dir(spark, f"archives-{uuid.uuid4().hex}")
+    warc.write_archives(read_table(spark, folder, "pages"), place)
+    return warc.read_archives(spark, place, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
