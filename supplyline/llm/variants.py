@@ -108,33 +108,43 @@ def _one_letter_apart(letters: _Letters, a: np.ndarray, b: np.ndarray) -> np.nda
 
 
 class _Trie:
-    """Members arranged by successive counts; the children of a node are found by node and count."""
+    """Members arranged by successive counts. A table per level gives the child of a node for each count, or -1.
+
+    Counts over ``MOST`` count as that: words with more of a letter group share a branch, and are told apart at the leaf.
+    """
+
+    MOST = 15
 
     def __init__(self, counts: np.ndarray):
+        counts = np.minimum(counts, self.MOST)
         self.order = np.lexsort(counts.T[::-1])
-        self.width = int(counts.max(initial=0)) + 3
-        node, self.children = np.zeros(len(counts), np.int64), []
+        self.width = self.MOST + 3
+        node, nodes, self.children = np.zeros(len(counts), np.int64), 1, []
         for level in counts[self.order].T:
             keys, node = np.unique(node * self.width + level + 1, return_inverse=True)
-            self.children.append(keys)
-        self.first = np.searchsorted(node, np.arange(len(self.children[-1]) + 1))
+            table = np.full(nodes * self.width, -1, np.int32)
+            table[keys] = np.arange(len(keys))
+            self.children.append(table)
+            nodes = len(keys)
+        self.first = np.searchsorted(node, np.arange(nodes + 1))
 
     def step(self, level: int, nodes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The child with the given count of each node, and which of them exist."""
-        keys = nodes * self.width + np.minimum(counts + 1, self.width - 1)
-        found = np.searchsorted(self.children[level], keys)
-        return found, self.children[level][np.minimum(found, len(self.children[level]) - 1)] == keys
+        """The children with the given counts, and where in ``nodes`` they exist."""
+        found = self.children[level][nodes * self.width + counts + 1]
+        there = np.flatnonzero(found >= 0)
+        return found[there].astype(np.int64), there
 
     def search(self, counts: np.ndarray, words: np.ndarray, nodes: np.ndarray, level: int, surplus: int, deficit: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Depth first from ``nodes``: (word, leaf) for all leaves within the rest of the budget."""
+        """Depth first from ``nodes``: (word, leaf) for all leaves within the rest of the budget. ``counts`` is by level."""
         if not len(words):
             return
-        if level == counts.shape[1]:
+        if level == len(counts):
             yield words, nodes
             return
+        own = counts[level][words]
         for change in (0, *(1,) * surplus, *(-1,) * deficit):
-            found, there = self.step(level, nodes, counts[words, level] + change)
-            yield from self.search(counts, words[there], found[there], level + 1, surplus - (change == 1), deficit - (change == -1))
+            found, there = self.step(level, nodes, own + change)
+            yield from self.search(counts, words[there], found, level + 1, surplus - (change == 1), deficit - (change == -1))
 
 
 def _near_pairs(table: pa.Table, groups: list[str], steps: list[tuple[int, ...]]) -> pa.Table:
@@ -146,13 +156,14 @@ def _near_pairs(table: pa.Table, groups: list[str], steps: list[tuple[int, ...]]
     found: list[tuple[np.ndarray, np.ndarray]] = []
     if len(members):
         trie = _Trie(counts[members])
+        by_level = np.ascontiguousarray(np.minimum(counts, trie.MOST).T)
         for i, changes in enumerate(steps):
             visitors = np.flatnonzero(step == i)
             nodes = np.zeros(len(visitors), np.int64)
             for level, change in enumerate(changes):
-                nodes, there = trie.step(level, nodes, counts[visitors, level] + change)
-                visitors, nodes = visitors[there], nodes[there]
-            for word, leaf in trie.search(counts, visitors, nodes, len(changes), 1 - changes.count(1), 1 - changes.count(-1)):
+                nodes, there = trie.step(level, nodes, np.minimum(counts[visitors, level] + change, trie.MOST))
+                visitors = visitors[there]
+            for word, leaf in trie.search(by_level, visitors, nodes, len(changes), 1 - changes.count(1), 1 - changes.count(-1)):
                 sizes = trie.first[leaf + 1] - trie.first[leaf]
                 # Leaves are compared in portions, whatever their number of words.
                 portion = np.cumsum(sizes * (letters.lengths[word] + 1)) // LETTERS_AT_ONCE
