@@ -2,11 +2,12 @@
 
 Latent states stand for kinds of text; each has its own distribution over the frequent words, one mark for all rare
 words and one for the end of a text. A rare word's own share of that mark comes from its count in the whole
-training corpus. Baum-Welch trains the model: each partition sums up expected counts, Spark adds them together. A
-text is scored by the scaled forward recursion over all its words, which gives its exact likelihood.
+training corpus. Baum-Welch trains the model: in every round each partition of the whole training corpus sums up
+expected counts, and Spark adds them together. A text is scored by the scaled forward recursion over all its words,
+which gives its exact likelihood.
 
-Counts cover every training row. Frequent words are looked up in a table of at most ``MAX_FREQUENT`` words that goes
-to the tasks; only rare ones, which no text has many of, are shuffled to meet their counts.
+Words are counted over all training rows first. The ``MAX_FREQUENT`` most frequent go to the tasks as a table; the
+others, which no text has many of, are joined to their counts, so how rows are partitioned does not change a score.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyline.llm import kernels
@@ -25,14 +26,13 @@ from supplyline.session import shared_dir
 
 STATES = 8
 MAX_FREQUENT = 1 << 15
-# A word belongs to the candidates for the table if one partition has it at least once in so many words.
-RARE_IN = 50_000
-# Texts whose marks give Baum-Welch its starting point, rounds over them, and rounds over the whole corpus.
-PILOT_TEXTS = 1000
-PILOT_ROUNDS = 25
-ROUNDS = 2
-# Marks per sequence in training; scoring never cuts a text.
-TRAINING_LENGTH = 64
+# Different words that a task counts before it hands them on.
+COUNTED_AT_ONCE = 1 << 20
+# Rounds of Baum-Welch, each over the whole training corpus.
+ROUNDS = 6
+# Training takes longer texts in pieces of the last length, and pieces of about one length together. Only a text's first
+# piece begins with the model's start. Scoring never cuts a text.
+PIECE_LENGTHS = (8, 24, 64)
 SMOOTHING = 0.05
 
 
@@ -59,9 +59,10 @@ def _marks(texts: kernels.Texts, frequent: np.ndarray) -> tuple[np.ndarray, np.n
     return np.insert(place, ends, len(frequent) + 1).astype(np.int32), words.bounds + np.arange(len(words.bounds)), hashes
 
 
-def _frequent_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words that make up at least one in ``RARE_IN`` of the partition's, with their counts there."""
-    found, counts, total = np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words with their counts in a partition; a word can come several times."""
+    found, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    pack = lambda: pa.record_batch({"word": pa.array(found.view(np.int64)), "n": pa.array(counts)})
     for batch in batches:
         parts, part_counts = [found], [counts]
         for _, texts in kernels.slices(batch.column("text")):
@@ -70,24 +71,42 @@ def _frequent_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             part_counts.append(n)
         found, where = np.unique(np.concatenate(parts), return_inverse=True)
         counts = np.bincount(where, np.concatenate(part_counts), len(found)).astype(np.int64)
-    total = counts.sum()
-    kept = counts * RARE_IN >= total
-    yield pa.record_batch({"word": pa.array(found[kept].view(np.int64)), "n": pa.array(counts[kept])})
-
-
-def _expected(marks: np.ndarray, model: Hmm) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts, moves and emissions of one long run of marks, taken as sequences of ``TRAINING_LENGTH``."""
+        if len(found) >= COUNTED_AT_ONCE:
+            yield pack()
+            found, counts = found[:0], counts[:0]
+    yield pack()
+
+
+def _pieces(begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Places of the marks of pieces of similar length (steps x pieces), which of them exist, and which begin a text."""
+    longest, lengths = PIECE_LENGTHS[-1], np.diff(begins)
+    n = -(-lengths // longest)
+    text = np.repeat(np.arange(len(n)), n)
+    number = np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)
+    first = begins[text] + number * longest
+    sizes = np.minimum(begins[text + 1] - first, longest)
+    shorter = 0
+    for length in PIECE_LENGTHS:
+        chosen = np.flatnonzero((sizes > shorter) & (sizes <= length))
+        shorter = length
+        if len(chosen):
+            steps = np.arange(length)[:, None]
+            yield first[chosen] + np.minimum(steps, sizes[chosen] - 1), steps < sizes[chosen], number[chosen] == 0
+
+
+def _expected(marks: np.ndarray, begins: np.ndarray, model: Hmm) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts, moves and emissions of the sequences ``marks[begins[i]:begins[i + 1]]``."""
     states = len(model.start)
     emitted = np.zeros((len(model.emissions), states))
     starts, moves = np.zeros(states), np.zeros((states, states))
-    whole = len(marks) // TRAINING_LENGTH * TRAINING_LENGTH
-    for part in (marks[:whole].reshape(-1, TRAINING_LENGTH).T, marks[whole:, None]):
-        if not part.size:
-            continue
+    usual = np.linalg.matrix_power(model.moves, 64).mean(axis=0)
+    for places, there, begin in _pieces(begins):
+        part = marks[places]
         steps, n = part.shape
-        seen = model.emissions[part]
+        # Steps after a piece's end are certain in every state, so they change nothing before them.
+        seen = np.where(there[:, :, None], model.emissions[part], 1.0)
         forward, scale = np.empty((steps, n, states)), np.empty((steps, n, 1))
-        now = np.broadcast_to(model.start, (n, states))
+        now = np.where(begin[:, None], model.start, usual)
         for t in range(steps):
             now = (now if t == 0 else now @ model.moves) * seen[t]
             scale[t] = now.sum(axis=1, keepdims=True)
@@ -95,16 +114,14 @@ def _expected(marks: np.ndarray, model: Hmm) -> tuple[np.ndarray, np.ndarray, np
         back = np.ones((n, states))
         for t in range(steps - 1, -1, -1):
             weight = forward[t] * back
-            forward_before = forward[t - 1] if t else None
-            forward[t] = weight
             later = seen[t] * back / scale[t]
             if t:
-                moves += forward_before.T @ later
+                moves += forward[t - 1].T @ (later * there[t][:, None])
+            forward[t] = weight
             back = later @ model.moves.T
-        starts += forward[0].sum(axis=0)
-        flat = part.ravel()
+        starts += forward[0][begin].sum(axis=0)
         for s in range(states):
-            emitted[:, s] += np.bincount(flat, forward[:, :, s].ravel(), len(emitted))
+            emitted[:, s] += np.bincount(part[there], forward[:, :, s][there], len(emitted))
     return starts, moves * model.moves, emitted
 
 
@@ -113,48 +130,31 @@ def _refit(frequent: np.ndarray, starts: np.ndarray, moves: np.ndarray, emitted:
     return Hmm(frequent, starts / starts.sum(), moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0))
 
 
-def _train(texts: DataFrame) -> tuple[Hmm, np.ndarray]:
-    """The model, and how often the training texts have each mark."""
-    words = texts.select("text").mapInArrow(_frequent_in_part, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    chosen = words.orderBy(F.desc("n"), "word").limit(MAX_FREQUENT).toPandas()
-    frequent = np.sort(chosen["word"].to_numpy(np.int64).view(np.uint64))
-    marks = len(frequent) + 2
-    pilot = texts.orderBy(F.xxhash64("doc_id", "text")).limit(PILOT_TEXTS).select("text").toArrow().column("text")
-    found = [_marks(part, frequent)[0] for chunk in pilot.chunks for _, part in kernels.slices(chunk)]
-    pilot_marks = np.concatenate(found) if found else np.zeros(0, np.int32)
-    random = np.random.default_rng(0)
-    base = np.bincount(pilot_marks, minlength=marks)[:, None] + 0.5
-    model = _refit(frequent, np.ones(STATES), np.eye(STATES) * 50, base * random.uniform(0.5, 1.5, (marks, STATES)))
-    for _ in range(PILOT_ROUNDS):
-        model = _refit(frequent, *_expected(pilot_marks, model))
-    counts = np.zeros(marks, np.int64)
+def _train(texts: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> Hmm:
+    """A model of the texts. ``counts`` says how often they have each mark."""
+    marks = len(counts)
+    # States begin with different shares of each word, told by the word alone.
+    shares = np.random.default_rng(0).gamma(0.5, size=(marks, STATES)) + 0.05
+    model = _refit(frequent, np.ones(STATES), np.eye(STATES) * 50, (counts[:, None] + 0.5) * shares)
     for _ in range(ROUNDS):
-        kind = "mark int, n long, expected array<double>"
-        rows = texts.select("text").mapInArrow(_sum_up(model), kind)
-        sums = [F.sum(F.col("expected")[s]).alias(f"s{s}") for s in range(STATES)]
-        total = rows.groupBy("mark").agg(F.sum("n").alias("n"), *sums).toPandas().set_index("mark")
-        total = total.reindex(range(-1 - STATES, marks), fill_value=0)
-        expected = total[[f"s{s}" for s in range(STATES)]].to_numpy(float)
-        counts = total["n"].to_numpy(np.int64)[1 + STATES:]
+        rows = texts.select("text").mapInArrow(_sum_up(model), "mark int, expected array<double>")
+        total = rows.groupBy("mark").agg(*[F.sum(F.col("expected")[s]).alias(f"s{s}") for s in range(STATES)]).toPandas()
+        expected = total.set_index("mark").reindex(range(-1 - STATES, marks), fill_value=0).to_numpy(float)
         model = _refit(frequent, expected[0], expected[1:1 + STATES], expected[1 + STATES:])
-    return model, counts
+    return model
 
 
 def _sum_up(model: Hmm):
     """Expected counts of a partition: a row per mark; starts and moves come as the negative marks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = len(model.emissions)
-        total, counts = np.zeros((1 + STATES + marks, STATES)), np.zeros(marks, np.int64)
+        total = np.zeros((1 + STATES + len(model.emissions), STATES))
         for batch in batches:
             for _, texts in kernels.slices(batch.column("text")):
-                found = _marks(texts, model.frequent)[0]
-                total += np.vstack(_expected(found, model))
-                counts += np.bincount(found, minlength=marks)
+                marks, begins, _ = _marks(texts, model.frequent)
+                total += np.vstack(_expected(marks, begins, model))
         seen = np.flatnonzero(total.any(axis=1))
-        n = np.concatenate([np.zeros(1 + STATES, np.int64), counts])
-        yield pa.record_batch({"mark": pa.array(seen - 1 - STATES, pa.int32()), "n": pa.array(n[seen]),
-                               "expected": pa.array(list(total[seen]), pa.list_(pa.float64()))})
+        yield pa.record_batch({"mark": pa.array(seen - 1 - STATES, pa.int32()), "expected": pa.array(list(total[seen]), pa.list_(pa.float64()))})
 
     return run
 
@@ -228,24 +228,26 @@ def score_texts(docs: DataFrame, learns: str = "true") -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.expr(learns), F.lit(False)).alias("learnt"))
-    model, counts = _train(docs.where("learnt").select("doc_id", "text"))
+    learnt = docs.where("learnt").select("text")
+    words = learnt.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("count")).checkpoint()
+    types, tokens = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
+    top = words.orderBy(F.desc("count"), "word").limit(MAX_FREQUENT).toPandas()
+    order = np.argsort(top["word"].to_numpy(np.int64).view(np.uint64))
+    frequent, known = top["word"].to_numpy(np.int64).view(np.uint64)[order], top["count"].to_numpy(np.int64)[order]
+    n_texts = learnt.count()
+    rare_total, rare_types, ends = int(tokens - known.sum()), types - len(frequent), int(n_texts > 0)
+    counts = np.concatenate([known, [rare_total, n_texts]])
+    model = _train(learnt, frequent, counts)
     scored = docs.select("doc_id", "learnt", F.xxhash64("doc_id", "text").alias("doc"), _score(model, counts)("text").alias("s"))
     # Each text also has one row of its own, with its figures; a text without rare words has only that.
     own = F.array(F.struct(F.xxhash64("doc").alias("word"), F.lit(0).alias("n")))
     rows = scored.select("doc", "learnt", "doc_id", "s", F.inline(F.concat("s.rare", own))).select(
-        "doc", "word", "n", (F.col("learnt") & (F.col("n") > 0)).alias("counts"),
-        F.when(F.col("n") == 0, F.struct("doc_id", "learnt", *[f"s.{c}" for c in _FIGURES])).alias("text"))
-    of_word = Window.partitionBy("word").orderBy(F.desc("counts"))
-    everywhere = of_word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.withColumn("count", F.sum(F.when(F.col("counts"), F.col("n")).otherwise(0)).over(everywhere))
-    rows = rows.withColumn("new", F.col("counts") & (F.row_number().over(of_word) == 1))
-    texts = rows.groupBy("doc").agg(
-        F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("rare_base"),
-        F.sum(F.when(F.col("count") > 0, F.col("n")).otherwise(0)).alias("rare_known"),
-        F.count_if("new").alias("new"), F.collect_list("text").alias("texts")).checkpoint()
-    rare_types = texts.agg(F.sum("new")).first()[0] or 0
-    total, rare_total, ends = int(counts.sum()), int(counts[model.rare]), int(counts[model.rare + 1] > 0)
-    types = len(model.frequent) + rare_types + ends
+        "doc", "word", "n", F.when(F.col("n") == 0, F.struct("doc_id", "learnt", *[f"s.{c}" for c in _FIGURES])).alias("text"))
+    count = F.coalesce("count", F.lit(0))
+    texts = rows.join(words, "word", "left").groupBy("doc").agg(
+        F.sum(F.col("n") * F.log10(count + 1)).alias("rare_base"), F.sum(F.when(count > 0, F.col("n")).otherwise(0)).alias("rare_known"),
+        F.collect_list("text").alias("texts"))
+    total = int(tokens) + n_texts
     # Rows that are exact repeats share ``doc``, so its sums hold each of them.
     copies = F.size("texts")
     texts = texts.select((F.col("rare_base") / copies).alias("rare_base"), (F.col("rare_known") / copies).cast("long").alias("rare_known"),
@@ -253,5 +255,5 @@ def score_texts(docs: DataFrame, learns: str = "true") -> DataFrame:
     return texts.select(
         "doc_id", "learnt", "n_tokens", (F.col("n_tokens") - F.col("n_rare") - (1 - ends) + F.col("rare_known")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("frequent_base") + F.col("rare_base") - F.col("n_tokens") * math.log10(total + types + 1)).alias("base_score"),
+        (F.col("frequent_base") + F.col("rare_base") - F.col("n_tokens") * math.log10(total + types + ends + 1)).alias("base_score"),
         (F.col("likelihood") + F.col("rare_base") - F.col("n_rare") * math.log10(rare_total + rare_types + 1)).alias("score"))

@@ -126,6 +126,29 @@ def test_scores_follow_their_definition(spark):
     assert hmm.score_texts(docs.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i, prose(rng.choice(["en", "es"]), rng.randrange(150), rng)) for i in range(120)], "doc_id long, text string")
+    one, many = ({r.doc_id: r.score for r in hmm.score_texts(docs.repartition(n), "doc_id % 5 > 0").collect()} for n in (1, 24))
+    assert one == pytest.approx(many, abs=1e-6)
+
+
+def test_expected_counts_equal_those_of_all_paths():
+    rng = np.random.default_rng(4)
+    model = hmm._refit(np.arange(3, dtype=np.uint64), rng.random(2), rng.random((2, 2)), rng.random((5, 2)))
+    marks, begins = np.array([0, 3, 4, 4, 1, 2, 0, 1, 1, 4], np.int32), np.array([0, 3, 4, 10])
+    starts, moves, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((5, 2))
+    for a, b in zip(begins, begins[1:]):
+        seen, paths = marks[a:b], list(itertools.product(range(2), repeat=b - a))
+        chances = np.array([model.start[p[0]] * np.prod([model.moves[x, y] for x, y in zip(p, p[1:])]) * np.prod(model.emissions[seen, list(p)]) for p in paths])
+        for path, chance in zip(paths, chances / chances.sum()):
+            starts[path[0]] += chance
+            np.add.at(emitted, (seen, list(path)), chance)
+            np.add.at(moves, (list(path[:-1]), list(path[1:])), chance)
+    for found, exact in zip(hmm._expected(marks, begins, model), (starts, moves, emitted)):
+        assert found == pytest.approx(exact)
+
+
 def test_forward_recursion_is_exact_and_training_helps():
     rng = np.random.default_rng(3)
     model = hmm._refit(np.arange(3, dtype=np.uint64), rng.random(2), rng.random((2, 2)), rng.random((5, 2)))
@@ -142,7 +165,7 @@ def test_forward_recursion_is_exact_and_training_helps():
     bounds = np.array([0, len(long)])
     before = hmm.log_likelihoods(long, bounds, model)[0]
     for _ in range(5):
-        model = hmm._refit(model.frequent, *hmm._expected(long, model))
+        model = hmm._refit(model.frequent, *hmm._expected(long, bounds, model))
         after = hmm.log_likelihoods(long, bounds, model)[0]
         assert after > before
         before = after
