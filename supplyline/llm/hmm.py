@@ -77,8 +77,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pack()
 
 
-def _pieces(begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Places of the marks of pieces of similar length (steps x pieces), which of them exist, and which begin a text."""
+def _pieces(begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of the marks of pieces of similar length (steps x pieces, -1 after a piece's end), and which begin a text."""
     longest, lengths = PIECE_LENGTHS[-1], np.diff(begins)
     n = -(-lengths // longest)
     text = np.repeat(np.arange(len(n)), n)
@@ -91,20 +91,21 @@ def _pieces(begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.nda
         shorter = length
         if len(chosen):
             steps = np.arange(length)[:, None]
-            yield first[chosen] + np.minimum(steps, sizes[chosen] - 1), steps < sizes[chosen], number[chosen] == 0
+            yield np.where(steps < sizes[chosen], first[chosen] + steps, -1), number[chosen] == 0
 
 
 def _expected(marks: np.ndarray, begins: np.ndarray, model: Hmm) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected starts, moves and emissions of the sequences ``marks[begins[i]:begins[i + 1]]``."""
     states = len(model.start)
-    emitted = np.zeros((len(model.emissions), states))
+    # One more mark stands for steps after a piece's end. Every state is certain of it, so it changes nothing before it.
+    emissions, marks = np.vstack([model.emissions, np.ones(states)]), np.append(marks, len(model.emissions))
+    emitted = np.zeros(emissions.shape)
     starts, moves = np.zeros(states), np.zeros((states, states))
     usual = np.linalg.matrix_power(model.moves, 64).mean(axis=0)
-    for places, there, begin in _pieces(begins):
+    for places, begin in _pieces(begins):
         part = marks[places]
         steps, n = part.shape
-        # Steps after a piece's end are certain in every state, so they change nothing before them.
-        seen = np.where(there[:, :, None], model.emissions[part], 1.0)
+        seen, ended = emissions[part], (places < 0).any(axis=1)
         forward, scale = np.empty((steps, n, states)), np.empty((steps, n, 1))
         now = np.where(begin[:, None], model.start, usual)
         for t in range(steps):
@@ -116,13 +117,13 @@ def _expected(marks: np.ndarray, begins: np.ndarray, model: Hmm) -> tuple[np.nda
             weight = forward[t] * back
             later = seen[t] * back / scale[t]
             if t:
-                moves += forward[t - 1].T @ (later * there[t][:, None])
+                moves += forward[t - 1].T @ (later * (places[t] >= 0)[:, None] if ended[t] else later)
             forward[t] = weight
             back = later @ model.moves.T
         starts += forward[0][begin].sum(axis=0)
         for s in range(states):
-            emitted[:, s] += np.bincount(part[there], forward[:, :, s][there], len(emitted))
-    return starts, moves * model.moves, emitted
+            emitted[:, s] += np.bincount(part.ravel(), forward[:, :, s].ravel(), len(emitted))
+    return starts, moves * model.moves, emitted[:-1]
 
 
 def _refit(frequent: np.ndarray, starts: np.ndarray, moves: np.ndarray, emitted: np.ndarray) -> Hmm:
@@ -136,23 +137,39 @@ def _train(texts: DataFrame, frequent: np.ndarray, counts: np.ndarray) -> Hmm:
     # States begin with different shares of each word, told by the word alone.
     shares = np.random.default_rng(0).gamma(0.5, size=(marks, STATES)) + 0.05
     model = _refit(frequent, np.ones(STATES), np.eye(STATES) * 50, (counts[:, None] + 0.5) * shares)
+    # The marks are found once and read in every round.
+    marked = texts.select("text").mapInArrow(_mark_texts(frequent), "marks binary").checkpoint()
     for _ in range(ROUNDS):
-        rows = texts.select("text").mapInArrow(_sum_up(model), "mark int, expected array<double>")
+        rows = marked.mapInArrow(_sum_up(model), "mark int, expected array<double>")
         total = rows.groupBy("mark").agg(*[F.sum(F.col("expected")[s]).alias(f"s{s}") for s in range(STATES)]).toPandas()
         expected = total.set_index("mark").reindex(range(-1 - STATES, marks), fill_value=0).to_numpy(float)
         model = _refit(frequent, expected[0], expected[1:1 + STATES], expected[1 + STATES:])
     return model
 
 
+def _mark_texts(frequent: np.ndarray):
+    """The marks of some texts in a row: how many each has, after the number of texts, then all marks, in 32 bits each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in kernels.slices(batch.column("text")):
+                marks, begins, _ = _marks(texts, frequent)
+                lengths = np.diff(begins).astype(np.int32)
+                yield pa.record_batch({"marks": pa.array([np.concatenate([[np.int32(len(lengths))], lengths, marks]).astype(np.int32).tobytes()], pa.binary())})
+
+    return run
+
+
 def _sum_up(model: Hmm):
     """Expected counts of a partition: a row per mark; starts and moves come as the negative marks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((1 + STATES + len(model.emissions), STATES))
         for batch in batches:
-            for _, texts in kernels.slices(batch.column("text")):
-                marks, begins, _ = _marks(texts, model.frequent)
-                total += np.vstack(_expected(marks, begins, model))
+            for row in batch.column("marks"):
+                held = np.frombuffer(row.as_buffer(), np.int32)
+                n = held[0] + 1
+                total += np.vstack(_expected(held[n:], np.concatenate([[0], np.cumsum(held[1:n])]), model))
         seen = np.flatnonzero(total.any(axis=1))
         yield pa.record_batch({"mark": pa.array(seen - 1 - STATES, pa.int32()), "expected": pa.array(list(total[seen]), pa.list_(pa.float64()))})
 
