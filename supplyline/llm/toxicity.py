@@ -195,8 +195,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = MAX_SAMPLE) -> Toxic
     """Fit on at most ``sample`` labelled texts, picked by a hash of their id.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (1 or 0; other values are left
-    out). Three quarters of the sample train the letter models, the rest fits the logistic curve. Raises if the
-    sample lacks one of the classes.
+    out). Three quarters of the sample train the letter models, the rest fits the logistic curve. If the
+    sample lacks one of the classes, nothing tells texts apart: all get one score, low unless all labels are toxic.
     """
     picked = (labels.where("doc_id is not null and toxic in (0, 1)")
               .select("doc_id", F.col("toxic").cast("int").alias("toxic"), F.xxhash64("doc_id").alias("draw"))
@@ -207,7 +207,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = MAX_SAMPLE) -> Toxic
                                    F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("toxic"))
               .orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "gram").limit(MAX_GRAMS).toPandas())
     if not (counts["ordinary"].any() and counts["toxic"].any()):
-        raise ValueError("the labelled texts lack a class")
+        toxic, ordinary = (picked.where(F.col("toxic") == label).count() for label in (1, 0))
+        return ToxicityModel(np.zeros(SLOTS, np.uint64), np.zeros(SLOTS), (0.0, 0.0, float(np.log((toxic + 0.5) / (ordinary + 1.5)))))
     counts = counts.sort_values("gram")
     model = _kneser_ney(counts["gram"].to_numpy().astype(np.uint64), counts[["ordinary", "toxic"]].to_numpy(float).T)
     tried = texts.where("not fits").select("toxic", "text").mapInArrow(

@@ -84,8 +84,6 @@ def test_toxic_forms_are_found_in_held_out_texts(spark):
     assert all(0 <= p <= 1 for p in scores.values())
     assert np.mean([(scores[i] >= 0.5) == y for i, y, _ in rows[400:]]) > 0.97
     assert max(scores[i] for i in (600, 601, 602)) < 0.5
-    with pytest.raises(ValueError):
-        toxicity.train(docs, labels.where("toxic = 1"))
 
 
 def test_toxic_texts_are_found_by_words_that_ordinary_texts_have_seldom(spark):
@@ -169,3 +167,11 @@ def test_forward_recursion_is_exact_and_training_helps():
         after = hmm.log_likelihoods(long, bounds, model)[0]
         assert after > before
         before = after
+
+
+@pytest.mark.parametrize("labels, toxic", [([], False), ([(1, 0), (2, 0)], False), ([(1, 1), (2, 1)], True)])
+def test_toxicity_without_both_classes_scores_all_texts_alike(spark, labels, toxic):
+    docs = spark.createDataFrame([(1, "a plain text"), (2, None), (3, "other words")], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scores = {r.score for r in docs.select(toxicity.score_text(model)("text").alias("score")).collect()}
+    assert len(scores) == 1 and (scores.pop() >= 0.5) == toxic
