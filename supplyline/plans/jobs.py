@@ -29,17 +29,25 @@ def _summary(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
 
 
 def stage_typed_feed(feed: DataFrame, location: str) -> DataFrame:
-    """Convert the feed once and store it: typed columns, ``_clean`` and, for failing lines, the failed
-    cells. Every later step reads this table, so the text conversion runs once per publish."""
+    """Convert the feed once and store it: typed columns, columns that are not the feed's as they are, ``_clean`` and,
+    for failing lines, the failed cells. Every later step reads this table, so the text conversion runs once per
+    publish."""
     cells = [F.struct(F.lit(name).alias("column_name"), raw.alias("raw_value"), reason.alias("reason"))
              for name, raw, reason in conform._checks()]
     clean = conform.is_clean()
-    staged = feed.select(*conform.typed_columns(), clean.alias("_clean"),
+    others = [c for c in feed.columns if c not in schema.FEED_NAMES]
+    staged = feed.select(*conform.typed_columns(), *others, clean.alias("_clean"),
                          F.when(~clean, F.array(*cells)).alias("_cells"))
     staged.write.mode("overwrite").parquet(location)
     return feed.sparkSession.read.parquet(location)
 
 
+def quarantined_cells(staged: DataFrame) -> DataFrame:
+    """(source_seq, column_name, raw_value, reason) for each failed cell of a feed that ``stage_typed_feed`` stored."""
+    return (staged.where(~F.col("_clean")).select("source_seq", F.inline("_cells"))
+            .where(F.col("reason").isNotNull()))
+
+
 def typed_clean_lines(feed: DataFrame) -> DataFrame:
     """The feed's clean lines, converted once and stored in a new folder of the cluster's shared one."""
     staged = stage_typed_feed(feed, work_dir(feed.sparkSession, f"typed-feed-{uuid.uuid4().hex}"))
@@ -59,9 +67,7 @@ def publish_model_from_feed(feed: DataFrame, database: str = "supply_model", sta
     ensure_database(spark, database)
     staging = staging or work_dir(spark, f"publish/{database}/typed_feed")
     staged = stage_typed_feed(feed, staging)
-    quarantine = (staged.where(~F.col("_clean")).select("source_seq", F.inline("_cells"))
-                  .where(F.col("reason").isNotNull()))
-    replace_table(quarantine, f"{database}.quarantine")
+    replace_table(quarantined_cells(staged), f"{database}.quarantine")
     clean = staged.where(F.col("_clean")).drop("_clean", "_cells")
     for name, spec in schema.SPLIT_TABLES.items():
         replace_table(split_table(clean, spec), f"{database}.{name}")
