@@ -8,7 +8,7 @@ third of the data in one task. No window sorts a whole key group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyline import schema
@@ -16,7 +16,7 @@ from supplyline.model import feed_job
 from supplyline.operators.conform import conform_feed_types
 
 ORDER_COLUMN = "source_seq"
-SALTS = 32
+SALTS = 32  # a power of two
 
 
 def keep_first(rows: DataFrame, key: str, order_by: str = ORDER_COLUMN) -> DataFrame:
@@ -99,16 +99,18 @@ def split_keys(clean: DataFrame) -> DataFrame:
 def key_rejects(clean: DataFrame) -> DataFrame:
     """Lines each split drops because an earlier line has the same non-null key.
 
-    A department can hold a third of all lines, so the lines of a key are dealt over ``SALTS`` groups to meet the
-    key's first line, of which each group gets a copy.
+    A department can hold a third of all lines, so the lines of a key are dealt over ``SALTS`` groups. Each group that
+    has lines learns the key's first line. There can be nearly as many groups as lines, so they are never broadcast.
     """
-    keys = split_keys(clean).where(F.col("key_value").isNotNull())
-    kept = (keys.groupBy("table_name", "key_value")
-            .agg(F.min(ORDER_COLUMN).alias("kept_source_seq"), F.count("*").alias("_lines")).where("_lines > 1")
-            .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    return (keys.withColumn("_salt", F.pmod(F.xxhash64(ORDER_COLUMN), F.lit(SALTS)).cast("int"))
-            .join(kept, ["table_name", "key_value", "_salt"])
-            .where(F.col(ORDER_COLUMN) != F.col("kept_source_seq"))
+    group = ["table_name", "key_value", "_salt"]
+    # Both sides of the join read these rows from one shuffle, so the feed is converted once.
+    keys = (split_keys(clean).where(F.col("key_value").isNotNull() & F.col(ORDER_COLUMN).isNotNull())
+            .withColumn("_salt", F.xxhash64(ORDER_COLUMN).bitwiseAND(F.lit(SALTS - 1))).repartition(*group))
+    whole_key = Window.partitionBy("table_name", "key_value")
+    kept = (keys.groupBy(*group).agg(F.min(ORDER_COLUMN).alias("_first"), F.count("*").alias("_lines"))
+            .select(*group, F.min("_first").over(whole_key).alias("kept_source_seq"), F.sum("_lines").over(whole_key).alias("_lines"))
+            .where("_lines > 1").drop("_lines"))
+    return (keys.join(kept.hint("merge"), group).where(F.col(ORDER_COLUMN) != F.col("kept_source_seq"))
             .select("table_name", "key_value", ORDER_COLUMN, "kept_source_seq"))
 
 

@@ -85,6 +85,12 @@ def test_key_rejects_account_for_every_clean_line(feed):
         assert rejects.where(F.col("table_name") == name).count() == with_key - kept
 
 
+def test_key_rejects_broadcast_no_keys(feed):
+    # Nearly every line can have a key of its own, too many for one machine's memory.
+    plan = splits.primary_key_rejects(feed)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_profiles_match_pandas(feed, feed_pd):
     profile = {r.column_name: r for r in profiling.profile_feed_columns(feed).collect()}
     assert [profile[n].position for n in schema.FEED_NAMES] == list(range(1, len(schema.FEED_NAMES) + 1))
