@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyline import schema
 from supplyline.functions.measures import count_where
 from supplyline.model import Model, feed_job, load_model, read_feed
-from supplyline.operators.conform import clean_lines
-from supplyline.operators.splits import keep_first, project_split, split_table
+from supplyline.operators.conform import clean_lines, typed_clean_lines
+from supplyline.operators.splits import project_split, split_table
 
 
 def _per_column(counts: DataFrame, table: str, columns: list[str], shared: list[str], own: list[str]) -> DataFrame:
@@ -26,9 +26,10 @@ def _conflicts(clean: DataFrame, table: str, spec: schema.TableSpec) -> DataFram
     # Equal lines are counted together, so a key on very many lines has few rows from here on.
     lines = (project_split(clean, spec).where(F.col(spec.key).isNotNull()).groupBy(*spec.names)
              .agg(F.count(F.lit(1)).alias("_lines"), F.min("source_seq").alias("source_seq")))
-    kept = keep_first(lines.drop("_lines"), spec.key).select(spec.key, F.struct(*columns).alias("_kept"))
+    first = Window.partitionBy(spec.key).orderBy("source_seq", *columns)
+    kept = lines.withColumn("_kept", F.first(F.struct(*columns)).over(first))
     differs = [F.when(~F.col(c).eqNullSafe(F.col(f"_kept.{c}")), F.col("_lines")) for c in columns]
-    keys = lines.join(kept, spec.key).groupBy(spec.key).agg(*[F.sum(d).alias(f"d{i}") for i, d in enumerate(differs)])
+    keys = kept.groupBy(spec.key).agg(*[F.sum(d).alias(f"d{i}") for i, d in enumerate(differs)])
     counts = keys.agg(F.count(F.lit(1)).alias("keys"), *[F.count(f"d{i}").alias(f"conflicting_keys_{i}") for i in range(len(columns))],
                       *[F.sum(f"d{i}").alias(f"differing_lines_{i}") for i in range(len(columns))])
     return _per_column(counts, table, columns, ["keys"], ["conflicting_keys", "differing_lines"])
@@ -41,7 +42,7 @@ def split_value_conflicts(feed: DataFrame) -> DataFrame:
     One row per split and column: its keys, those whose lines hold different values there (a null is a value), and the
     lines whose value is not the one that the split keeps.
     """
-    clean = clean_lines(feed)
+    clean = typed_clean_lines(feed)
     return functools.reduce(DataFrame.unionByName, [_conflicts(clean, name, spec) for name, spec in schema.SPLIT_TABLES.items()])
 
 

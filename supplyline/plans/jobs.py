@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import functools
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from supplyline import schema
 from supplyline.model import Model, feed_job, load_model_from_catalog, read_table, report, table_path
 from supplyline.operators import conform
+from supplyline.operators.conform import quarantined_cells, stage_typed_feed, typed_clean_lines
 from supplyline.operators.splits import keep_first, project_split, split_keys, split_table
 from supplyline.plans.reports import REPORTS
 from supplyline.session import work_dir
@@ -28,32 +28,6 @@ def _summary(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
     return spark.createDataFrame(rows, ddl)
 
 
-def stage_typed_feed(feed: DataFrame, location: str) -> DataFrame:
-    """Convert the feed once and store it: typed columns, columns that are not the feed's as they are, ``_clean`` and,
-    for failing lines, the failed cells. Every later step reads this table, so the text conversion runs once per
-    publish."""
-    cells = [F.struct(F.lit(name).alias("column_name"), raw.alias("raw_value"), reason.alias("reason"))
-             for name, raw, reason in conform._checks()]
-    clean = conform.is_clean()
-    others = [c for c in feed.columns if c not in schema.FEED_NAMES]
-    staged = feed.select(*conform.typed_columns(), *others, clean.alias("_clean"),
-                         F.when(~clean, F.array(*cells)).alias("_cells"))
-    staged.write.mode("overwrite").parquet(location)
-    return feed.sparkSession.read.parquet(location)
-
-
-def quarantined_cells(staged: DataFrame) -> DataFrame:
-    """(source_seq, column_name, raw_value, reason) for each failed cell of a feed that ``stage_typed_feed`` stored."""
-    return (staged.where(~F.col("_clean")).select("source_seq", F.inline("_cells"))
-            .where(F.col("reason").isNotNull()))
-
-
-def typed_clean_lines(feed: DataFrame) -> DataFrame:
-    """The feed's clean lines, converted once and stored in a new folder of the cluster's shared one."""
-    staged = stage_typed_feed(feed, work_dir(feed.sparkSession, f"typed-feed-{uuid.uuid4().hex}"))
-    return staged.where("_clean").drop("_clean", "_cells")
-
-
 @feed_job
 def publish_model_from_feed(feed: DataFrame, database: str = "supply_model", staging: str | None = None) -> DataFrame:
     """Build the seven typed tables from the raw feed and publish them as ``<database>.<table>``.

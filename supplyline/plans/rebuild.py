@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from supplyline import schema
 from supplyline.model import archive_job
-from supplyline.plans.jobs import quarantined_cells, stage_typed_feed
+from supplyline.operators.conform import quarantined_cells, stage_typed_feed
 from supplyline.session import work_dir
 from supplyline.sources.catalog import switch_table, write_version
 

@@ -66,6 +66,11 @@ def test_conflicts_count_lines_that_a_split_drops(spark):
     assert found["department", "department_name"] == (2, 1, 2) and found["category", "category_name"] == (1, 1, 1) and found["orders", "order_date"] == (0, 0, 0)
 
 
+def test_conflicts_convert_the_feed_once(spark, data_dir):
+    # Counting reads the typed copy, not the raw feed again for each split.
+    assert not [f for f in reconcile.split_value_conflicts(spark, f"{data_dir}/odd").inputFiles() if "order_feed.parquet" in f]
+
+
 def test_model_and_feed_are_compared_by_value(spark):
     feed = raw_lines(spark, "source_seq department_id department_name", [("1", "1", "Sport"), ("2", "2.0", "Toys"), ("3", "3", None), ("4", "3", "late"), ("5", "5", "New")])
     m = model_of(spark, department=("department_id department_name", [("1", "Sport"), ("2", "toys"), ("3", None), ("4", "Old")]))
