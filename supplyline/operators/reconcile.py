@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from supplyline import schema
 from supplyline.functions.measures import count_where
 from supplyline.model import Model, feed_job, load_model, read_feed
-from supplyline.operators.conform import clean_lines, typed_clean_lines
+from supplyline.operators.conform import typed_clean_lines
 from supplyline.operators.splits import project_split, split_table
 
 
@@ -48,8 +48,8 @@ def split_value_conflicts(feed: DataFrame) -> DataFrame:
 
 def compare_model_with_feed(feed: DataFrame, m: Model) -> DataFrame:
     """Per model table and column: the keys that the feed's split and the table share, those only one of them has, and
-    the shared ones whose values differ. Nothing is written."""
-    clean, compared = clean_lines(feed), []
+    the shared ones whose values differ. Neither side is changed."""
+    clean, compared = typed_clean_lines(feed), []
     for spec in schema.SPLIT_TABLES.values():
         columns = [c for c in spec.names if c != spec.key]
         side = lambda rows, name: rows.select(spec.key, F.struct(*columns).alias(name))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 from decimal import Decimal
 
+import pytest
+
 from supplyline.operators import reconcile
 from supplyline.plans import dashboard, planning
 
@@ -66,9 +68,10 @@ def test_conflicts_count_lines_that_a_split_drops(spark):
     assert found["department", "department_name"] == (2, 1, 2) and found["category", "category_name"] == (1, 1, 1) and found["orders", "order_date"] == (0, 0, 0)
 
 
-def test_conflicts_convert_the_feed_once(spark, data_dir):
+@pytest.mark.parametrize("job", [reconcile.split_value_conflicts, reconcile.reconcile_model_with_feed])
+def test_the_feed_is_converted_once(spark, data_dir, job):
     # Counting reads the typed copy, not the raw feed again for each split.
-    assert not [f for f in reconcile.split_value_conflicts(spark, f"{data_dir}/odd").inputFiles() if "order_feed.parquet" in f]
+    assert not [f for f in job(spark, f"{data_dir}/odd").inputFiles() if "order_feed.parquet" in f]
 
 
 def test_model_and_feed_are_compared_by_value(spark):
