@@ -11,6 +11,7 @@ from supplyline.model import read_feed
 from supplyline.operators import conform, profiling, splits
 
 from conftest import as_bag, table_dir
+from test_exports_by_hand import raw_lines
 
 
 @pytest.fixture(scope="module")
@@ -85,9 +86,10 @@ def test_key_rejects_account_for_every_clean_line(feed):
         assert rejects.where(F.col("table_name") == name).count() == with_key - kept
 
 
-def test_key_rejects_broadcast_no_keys(feed):
+def test_key_rejects_broadcast_no_keys(spark, tmp_path):
+    raw_lines(spark, "source_seq order_id", [("1", "a"), ("2", "a"), ("3", "b")]).write.parquet(f"{tmp_path}/raw")
     # Nearly every line can have a key of its own, too many for one machine's memory.
-    plan = splits.primary_key_rejects(feed)._jdf.queryExecution().executedPlan().toString()
+    plan = splits.primary_key_rejects(spark.read.parquet(f"{tmp_path}/raw"))._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
