@@ -68,10 +68,12 @@ def test_conflicts_count_lines_that_a_split_drops(spark):
     assert found["department", "department_name"] == (2, 1, 2) and found["category", "category_name"] == (1, 1, 1) and found["orders", "order_date"] == (0, 0, 0)
 
 
-@pytest.mark.parametrize("job", [reconcile.split_value_conflicts, reconcile.reconcile_model_with_feed])
-def test_the_feed_is_converted_once(spark, data_dir, job):
+def test_the_feed_is_converted_once(spark, tmp_path):
+    raw_lines(spark, "source_seq department_id department_name", [("1", "1", "Sport")]).write.parquet(f"{tmp_path}/raw")
+    feed = spark.read.parquet(f"{tmp_path}/raw")
     # Counting reads the typed copy, not the raw feed again for each split.
-    assert not [f for f in job(spark, f"{data_dir}/odd").inputFiles() if "order_feed.parquet" in f]
+    for counts in (reconcile.split_value_conflicts(feed), reconcile.compare_model_with_feed(feed, model_of(spark))):
+        assert counts.inputFiles() and not set(counts.inputFiles()) & set(feed.inputFiles())
 
 
 def test_model_and_feed_are_compared_by_value(spark):
