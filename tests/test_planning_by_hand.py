@@ -60,6 +60,13 @@ def test_cube_counts_orders_and_customers_once(spark):
     assert found["customer_segment,category_name", None, None, None, None] == (1, 0, 0, None, None)
 
 
+def test_cube_repeats_totals_not_orders_for_each_set_of_filters(spark):
+    m = model_of(spark, order_header=("order_id order_customer_id", [("1", "a")]), order_item=("order_item_id order_id", [("i1", "1")]))
+    plan = dashboard.dashboard_cube(m)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    repeated = [below for line, below in zip(plan, plan[1:]) if "- Expand" in line]
+    assert repeated and all("- Aggregate" in below for below in repeated)
+
+
 def test_conflicts_count_lines_that_a_split_drops(spark):
     feed = raw_lines(spark, "source_seq department_id department_name category_id category_name", [
         ("1", "3", "Sport", "k", None), ("2", "3", "Sport", "k", "Hats"), ("3", "3.0", "sport", "k", None), ("4", "3", "sport", "k", None), ("5", "4", "Toys", None, "x")])
