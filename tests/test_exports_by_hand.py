@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from supplyline import schema
 from supplyline.functions import names
 from supplyline.model import Model, load_model, read_table
-from supplyline.operators import history, profiling, sequences
+from supplyline.operators import conform, history, profiling, sequences
 from supplyline.operators.ranking import equal_groups
 from supplyline.plans import baskets, delivery, jobs, learning
 from supplyline.sources import catalog
+from supplyline.streaming import feed_stream
 
 from conftest import as_bag, duck, table_dir
 
@@ -161,3 +163,36 @@ def test_statements(spark, data_dir, folder):
     con = duck(where)
     assert as_bag(baskets.products_bought_together(spark, where).collect()) == as_bag(con.sql(baskets.PRODUCTS_BOUGHT_TOGETHER_SQL).fetchall())
     assert as_bag(history.order_status_transitions(spark, where).collect()) == as_bag(con.sql(history.ORDER_STATUS_TRANSITIONS_SQL).fetchall())
+
+
+def test_daily_sales_convert_each_line_once_and_survive_a_stop(spark, tmp_path, monkeypatch):
+    source, out, conversions = f"{tmp_path}/in", f"{tmp_path}/out", []
+    columns = "source_seq order_item_id order_id order_item_quantity sales order_date market_location"
+    raw_lines(spark, columns, [
+        ("1", "i1", "1", "2", "10", "2017-01-05", "Europe"), ("2", "i1", "1", "9", "90", "2017-01-05", "Europe"),
+        ("3", "i2", "2", "many", "5", "2017-01-05", "Europe")]).coalesce(1).write.parquet(source)
+    write, clean = feed_stream.BatchTable.write, feed_stream.is_clean
+
+    def stop(table, rows, batch_id):
+        if table.root.endswith("/lines"):
+            raise RuntimeError("stopped inside a batch")
+        write(table, rows, batch_id)
+
+    monkeypatch.setattr(feed_stream, "is_clean", lambda: conversions.append(1) or clean())
+    monkeypatch.setattr(feed_stream.BatchTable, "write", stop)
+    with pytest.raises(Exception, match="stopped inside a batch"):
+        feed_stream.stream_daily_sales_by_market(spark, source, out)
+    monkeypatch.setattr(feed_stream.BatchTable, "write", write)
+    raw_lines(spark, columns, [
+        ("4", "i3", "1", "1", "1.5", "2018-08-08", "USCA"), ("5", "i1", "1", "7", "7", None, None),
+        ("6", "i4", None, None, None, None, None)]).coalesce(1).write.mode("append").parquet(source)
+    for _ in range(2):
+        assert as_bag(feed_stream.stream_daily_sales_by_market(spark, source, out).collect()) == as_bag([
+            (datetime.date(2017, 1, 5), "Europe", 2, 3, Decimal("11.50")), (None, None, 1, None, None)])
+    assert len(conversions) == 2  # one for each arrival
+    assert [r.source_seq for r in spark.read.parquet(f"{out}/quarantine").collect()] == [3]
+
+
+def test_text_is_too_long_by_characters_not_bytes(spark):
+    feed = raw_lines(spark, "source_seq order_city order_state", [("1", "é" * 255, None), ("2", "é" * 256, "x"), ("3", None, None), ("4", "x", "y" * 256)])
+    assert [r.source_seq for r in conform.clean_lines(feed).collect()] == [1, 3]
